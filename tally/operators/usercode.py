@@ -164,16 +164,17 @@ def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str
 
 
 def _key_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    """(key, value chunk) pieces of key-sorted batches, in order."""
+    """(key, values) pieces of key-sorted batches, in order; values are numpy arrays."""
     for pdf in batches:
         if pdf.empty:
             continue
         keys = pdf["key"].to_numpy()
+        values = pdf["value"].to_numpy()
         change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         starts = np.concatenate([[0], change])
         ends = np.concatenate([change, [len(keys)]])
-        for s, e in zip(starts, ends):
-            yield keys[s], pdf["value"].iloc[s:e].reset_index(drop=True)
+        for s, e in zip(starts.tolist(), ends.tolist()):
+            yield keys[s], values[s:e]
 
 
 def _fold_sorted(fn: Callable, columns: list[str]) -> Callable:
@@ -185,7 +186,7 @@ def _fold_sorted(fn: Callable, columns: list[str]) -> Callable:
             key, first = pending
             following: list = [None]
 
-            def values(key=key, first=first, following=following) -> Iterator[pd.Series]:
+            def values(key=key, first=first, following=following) -> Iterator[np.ndarray]:
                 yield first
                 for k, chunk in pieces:
                     if k != key:
@@ -206,30 +207,43 @@ def _fold_sorted(fn: Callable, columns: list[str]) -> Callable:
     return run
 
 
-def _fold_batches(combine: Callable, columns: list[str]) -> Callable:
+# Combiners that fold a batch per key in one vectorized pandas call.
+VECTOR_COMBINERS = ("sum", "min", "max")
+
+
+def _fold_batches(combine: Callable | str) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
+            if isinstance(combine, str):
+                folded = pdf.groupby("key", sort=False, dropna=False)["value"].agg(combine)
+                yield folded.reset_index()
+                continue
+            pdf = pdf.sort_values("key", kind="stable")
             rows: list[tuple] = []
-            for key, group in pdf.groupby("key", sort=False, dropna=False):
-                rows.extend(combine(key, iter([group["value"].reset_index(drop=True)])))
+            for key, values in _key_runs(iter([pdf])):
+                rows.extend(combine(key, iter([values])))
             if rows:
-                yield pd.DataFrame.from_records(rows, columns=columns)
+                yield pd.DataFrame.from_records(rows, columns=["key", "value"])
     return run
 
 
 def reduce_groups(df: DataFrame, key: str, value: str, fn: Callable[..., Iterable[tuple]], schema: str,
-                  combine: Callable[..., Iterable[tuple]] | None = None) -> DataFrame:
-    """Rows from ``fn(key, chunks)`` for every distinct key, `chunks` iterating pd.Series of values.
-
-    With `combine`, ``combine(key, chunks)`` first folds each Arrow batch's
-    values per key into (key, value) tuples of the input types, as a
-    map-side combiner would; `fn` then sees the pre-folded values.
+                  combine: Callable[..., Iterable[tuple]] | str | None = None) -> DataFrame:
+    """Rows from ``fn(key, chunks)`` for every distinct key; `chunks` iterates numpy arrays of values.
+
+    `combine` pre-folds the values of each Arrow batch per key before the
+    shuffle, as a map-side combiner would: either a function
+    ``combine(key, chunks)`` yielding (key, value) tuples of the input types,
+    or the name of a vectorized fold ('sum', 'min' or 'max').  `fn` then
+    sees the pre-folded values, so it must accept them in place of raw ones.
     """
+    if isinstance(combine, str) and combine not in VECTOR_COMBINERS:
+        raise ValueError(f"combine must be a function or one of {VECTOR_COMBINERS}")
     data = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
     if combine is not None:
-        data = data.mapInPandas(_fold_batches(combine, ["key", "value"]), data.schema)
+        data = data.mapInPandas(_fold_batches(combine), data.schema)
     ordered = data.repartition("key").sortWithinPartitions("key")
     out_columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
     return ordered.mapInPandas(_fold_sorted(fn, out_columns), schema)

@@ -149,7 +149,12 @@ def keep_stop_words(words: DataFrame, stop_words: DataFrame, word: str = "word",
     return words.join(stop_keys(stop_words, stop_word), F.lower(F.col(word)) == F.col("_stop"), "left_semi")
 
 
-def approx_distinct_words(df: DataFrame, text: str = "body", rsd: float = 0.005) -> DataFrame:
-    """One row, words_est: HyperLogLog++ estimate of the number of distinct words."""
+def approx_distinct_words(df: DataFrame, text: str = "body", lg_k: int = 16) -> DataFrame:
+    """One row, words_est: HyperLogLog sketch estimate of the number of distinct words.
+
+    Uses Spark's built-in DataSketches HLL aggregate: each task builds a
+    sketch of 2**lg_k registers and only sketches are shuffled.  With
+    lg_k = 16 the relative standard error is about 0.4%.
+    """
     words = explode_tokens(df, text)
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("words_est"))
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words_est"))

@@ -92,21 +92,26 @@ def host_month_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                          {"source_host": F.col("source_host"), "bucket": month_bucket(field(_text(), 2))})
 
 
-def approx_distinct_ips_per_bucket(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """(bucket, ips_est): HyperLogLog++ estimate of distinct addresses per ip bucket."""
+def _approx_distinct(column: str, lg_k: int):
+    """DataSketches HLL estimate (relative standard error about 1.04 / 2**(lg_k/2))."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_distinct_ips_per_bucket(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """(bucket, ips_est): HLL sketch estimate of distinct addresses per ip bucket."""
     text = _text()
     keyed = access_log(spark, data_dir).where(text != "") \
         .select(ip_bucket(address_prefix(address(text))).alias("bucket"), address(text).alias("ip"))
-    return keyed.groupBy("bucket").agg(F.approx_count_distinct("ip", rsd).cast("double").alias("ips_est"))
+    return keyed.groupBy("bucket").agg(_approx_distinct("ip", lg_k).alias("ips_est"))
 
 
-def approx_distinct_users_per_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """(bucket, users_est): HyperLogLog++ estimate of distinct user names per month bucket."""
+def approx_distinct_users_per_month(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """(bucket, users_est): HLL sketch estimate of distinct user names per month bucket."""
     text = _text()
     keyed = access_log(spark, data_dir).select(month_bucket(field(text, 2)).alias("bucket"),
                                                field(text, 3).alias("user_name"))
     return keyed.where(F.col("user_name").isNotNull()) \
-        .groupBy("bucket").agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("users_est"))
+        .groupBy("bucket").agg(_approx_distinct("user_name", lg_k).alias("users_est"))
 
 
 # ---------------------------------------------------------------- jobs writing outputs

@@ -20,7 +20,7 @@ from tally.operators.ranking import rank_rows, top_k
 from tally.operators.sketches import heavy_hitters
 from tally.session import new_job_dir
 from tally.sources.sinks import read_buckets, read_kv, write_buckets, write_report, write_sorted_kv
-from tally.sources.tables import bounded_rows, read_table
+from tally.sources.tables import bounded_rows, read_table, spread
 from tally.sources.text import body_lines
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,8 @@ MAX_SAVED_SEARCHES = 1_000
 
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_blocks")
+    """The text blocks, spread over the cores when the table arrives in too few partitions."""
+    return spread(read_table(spark, data_dir, "text_blocks"))
 
 
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,24 +150,14 @@ def repeated_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("blocks") >= 2)
 
 
-def _search_tagger(reqs: list):
-    """Lambda for `transform`: a token and the ids of the requests it matches."""
-    def tag(w):
-        checks = []
-        for r in reqs:
-            ok = (w == F.lit(r["pattern"])) if r["kind"] == "term" else full_match(w, r["pattern"])
-            checks.append(F.when(ok, F.lit(r["request_id"]).cast("bigint")))
-        return F.struct(w.alias("word"), F.array_compact(F.array(*checks)).alias("ids"))
-    return tag
-
-
 def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, word, n) for every saved term and pattern search, in one pass.
 
     Requests sharing a delimiter set share one tokenization: each body is cut
-    once per distinct set, every token is tested against the requests of its
-    set, and all matches meet in a single aggregation.  NULL delimiters mean
-    whitespace for term searches and a single space for pattern searches.
+    once per distinct set, every token is tested (in generated code, outside
+    any lambda) against the requests of its set, and all matches meet in a
+    single aggregation.  NULL delimiters mean whitespace for term searches
+    and a single space for pattern searches.
     """
     requests = bounded_rows(read_table(spark, data_dir, "search_requests")
                             .select("request_id", "kind", "pattern", "delimiters"),
@@ -182,12 +173,18 @@ def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             delims = None if r["kind"] == "term" else " "
         by_set.setdefault(delims, []).append(r)
     body = F.col("body")
-    pieces = []
-    for delims, reqs in by_set.items():
+    sets = []
+    checks = []
+    word = F.col("word")
+    for i, (delims, reqs) in enumerate(by_set.items()):
         arr = tokens(body) if delims is None else delimiter_tokens(body, delims)
-        pieces.append(F.transform(arr, _search_tagger(reqs)))
-    tagged = blocks(spark, data_dir).select(F.explode(F.flatten(F.array(*pieces))).alias("t"))
-    hits = tagged.select(F.col("t.word").alias("word"), F.explode("t.ids").alias("request_id"))
+        sets.append(F.struct(F.lit(i).alias("set_id"), arr.alias("words")))
+        for r in reqs:
+            ok = (word == F.lit(r["pattern"])) if r["kind"] == "term" else full_match(word, r["pattern"])
+            checks.append(F.when((F.col("set_id") == i) & ok, F.lit(r["request_id"]).cast("bigint")))
+    per_set = blocks(spark, data_dir).select(F.explode(F.array(*sets)).alias("s")) \
+        .select(F.col("s.set_id").alias("set_id"), F.explode("s.words").alias("word"))
+    hits = per_set.select("word", F.explode(F.array_compact(F.array(*checks))).alias("request_id"))
     return hits.groupBy("request_id", "word").agg(F.count(F.lit(1)).alias("n")) \
         .select("request_id", "word", "n")
 

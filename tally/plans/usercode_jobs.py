@@ -12,7 +12,6 @@ import re
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +45,8 @@ def tokens_containing(row: dict, term: str) -> Iterator[tuple]:
             yield row["block_id"], i, m.group(0)
 
 
-def sum_values(key, chunks: Iterator[pd.Series]) -> Iterator[tuple]:
-    """Example reducer and combiner: one (key, total) row per key."""
+def sum_values(key, chunks: Iterator) -> Iterator[tuple]:
+    """Example reducer: one (key, total) row per key."""
     yield key, int(sum(int(c.sum()) for c in chunks))
 
 
@@ -58,9 +57,9 @@ def flat_map_user_function(spark: SparkSession, data_dir: str, term: str = "ou")
 
 
 def reduce_groups_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(word, n): a user reducer summing each word's ones, with itself as combiner."""
+    """(word, n): a user reducer summing each word's ones after a vectorized map-side sum."""
     ones = explode_tokens(blocks(spark, data_dir), "body").withColumn("one", F.lit(1).cast("bigint"))
-    return U.reduce_groups(ones, "word", "one", sum_values, "word string, n bigint", combine=sum_values)
+    return U.reduce_groups(ones, "word", "one", sum_values, "word string, n bigint", combine="sum")
 
 
 def external_program_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,3 +35,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A Parquet file written as one row group is read by a single task, so
+    every narrow step after the scan (tokenizing, parsing, the map side of
+    aggregations) would run on one core.  Such inputs are re-dealt round
+    robin; inputs that already have enough partitions (any large table) are
+    returned unchanged, so no extra shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

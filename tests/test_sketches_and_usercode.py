@@ -62,7 +62,7 @@ def _count_chunks(key, chunks):
     yield key, sum(len(c) for c in seen)
 
 
-@pytest.mark.parametrize("combine", [None, _sum])
+@pytest.mark.parametrize("combine", [None, _sum, "sum"])
 def test_reduce_groups_equals_group_by(spark, combine):
     rows = [(f"k{i % 5}", 1) for i in range(1000)] + [("hot", 1)] * 5000
     df = spark.createDataFrame(rows, "key string, v bigint").repartition(6)
