@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +41,12 @@ def export_lines(spark: SparkSession, data_dir: str, batch: int | None = None) -
 
 
 def loaded(spark: SparkSession, data_dir: str, target: str, batch: int | None = 1,
-           keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted rows of `target` from the export lines of `batch` (all batches if None)."""
-    tables = catalog(spark, data_dir)
+           keep: tuple[str, ...] = (), tables: dict[str, TableDef] | None = None) -> DataFrame:
+    """Accepted rows of `target` from the export lines of `batch` (all batches if None).
+
+    Pass `tables` when the catalog is already parsed, to skip parsing it again.
+    """
+    tables = tables or catalog(spark, data_dir)
     if target not in tables:
         raise KeyError(f"no table named {target!r} in the catalog")
     return load_table(export_lines(spark, data_dir, batch), tables[target], keep=keep)
@@ -74,18 +78,23 @@ def delimited_bulk_load_job(spark: SparkSession, data_dir: str, batch: int = 1,
     """
     out = _out(spark, out_dir, "bulk_load")
     tables = catalog(spark, data_dir)
-    lines = export_lines(spark, data_dir, batch)
-    for name, table in tables.items():
-        load_table(lines, table).write.mode("errorifexists").parquet(f"{out}/tables/{name}")
-    classified = classify_lines(lines, tables)
-    classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")) \
-        .select("file_name", "line_no", "line", "reason") \
-        .write.mode("errorifexists").parquet(f"{out}/rejects")
-    summary = classified.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"),
-        F.count_if(F.col("reason") == "blank").alias("skipped"),
-        F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("rejected"))
-    summary.write.mode("errorifexists").json(f"{out}/report")
+    classified = classify_lines(export_lines(spark, data_dir, batch), tables) \
+        .select("target", "file_name", "line_no", "line", "reason") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, table in tables.items():
+            load_table(classified.where(F.col("reason").isNull()), table) \
+                .write.mode("errorifexists").parquet(f"{out}/tables/{name}")
+        classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")) \
+            .select("file_name", "line_no", "line", "reason") \
+            .write.mode("errorifexists").parquet(f"{out}/rejects")
+        summary = classified.groupBy("file_name").agg(
+            F.count_if(F.col("reason").isNull()).alias("loaded"),
+            F.count_if(F.col("reason") == "blank").alias("skipped"),
+            F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("rejected"))
+        summary.write.mode("errorifexists").json(f"{out}/report")
+    finally:
+        classified.unpersist()
     return spark.read.schema(tables[returned].schema).parquet(f"{out}/tables/{returned}")
 
 
@@ -152,12 +161,16 @@ def key_violations(spark: SparkSession, data_dir: str, target: str = "loans") ->
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """(side, loan columns): batch-1 loans against batch-2 loans, repeats counted."""
-    return TB.table_diff(loaded(spark, data_dir, "loans", 1), loaded(spark, data_dir, "loans", 2))
+    tables = catalog(spark, data_dir)
+    return TB.table_diff(loaded(spark, data_dir, "loans", 1, tables=tables),
+                         loaded(spark, data_dir, "loans", 2, tables=tables))
 
 
 def missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct batch-1 loans with no equal batch-2 row."""
-    return TB.missing_rows(loaded(spark, data_dir, "loans", 1), loaded(spark, data_dir, "loans", 2))
+    tables = catalog(spark, data_dir)
+    return TB.missing_rows(loaded(spark, data_dir, "loans", 1, tables=tables),
+                           loaded(spark, data_dir, "loans", 2, tables=tables))
 
 
 def unmatched_removals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +195,9 @@ def append_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store batch-1 loans, append the accepted batch-2 rows, return the stored table."""
     out = _out(spark, out_dir, "loans_append")
     path = f"{out}/loans"
-    loaded(spark, data_dir, "loans", 1).write.mode("errorifexists").parquet(path)
-    TB.append_rows(spark, path, loaded(spark, data_dir, "loans", 2))
+    tables = catalog(spark, data_dir)
+    loaded(spark, data_dir, "loans", 1, tables=tables).write.mode("errorifexists").parquet(path)
+    TB.append_rows(spark, path, loaded(spark, data_dir, "loans", 2, tables=tables))
     return spark.read.parquet(path)
 
 
