@@ -21,8 +21,8 @@ from tally.operators import tables as TB
 from tally.session import new_job_dir
 from tally.sources.catalog import TableDef, catalog_tables, lookup_table, parse_catalog, register_tables
 from tally.sources.delimited import classify_lines, load_table
-from tally.sources.sinks import pipe_joined, read_lines, write_report, write_text
-from tally.sources.tables import read_table
+from tally.sources.sinks import export_rows, read_lines, write_report
+from tally.sources.tables import read_table, scan_with_position
 
 log = logging.getLogger(__name__)
 
@@ -110,9 +110,7 @@ def rows_with_storage_position(spark: SparkSession, data_dir: str, out_dir: str
     out = _out(spark, out_dir, "stored_copies")
     copies = loaded(spark, data_dir, "copies", 1)
     copies.write.mode("errorifexists").parquet(f"{out}/copies")
-    stored = spark.read.parquet(f"{out}/copies")
-    return stored.select(*copies.columns, F.col("_metadata.file_path").alias("file"),
-                         F.col("_metadata.row_index").alias("row_index"))
+    return scan_with_position(spark, f"{out}/copies").select(*copies.columns, "file", "row_index")
 
 
 # ---------------------------------------------------------------- predicates and exports
@@ -138,7 +136,7 @@ def table_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Print batch-1 members as pipe-separated text lines; return the lines written."""
     out = _out(spark, out_dir, "members_export")
     members = loaded(spark, data_dir, "members", 1)
-    write_text(members, f"{out}/output", pipe_joined(members))
+    export_rows(members, f"{out}/output")
     return read_lines(spark, f"{out}/output").select(F.col("value").alias("line"))
 
 
@@ -147,7 +145,7 @@ def filtered_export(spark: SparkSession, data_dir: str, min_days: int = 60,
     """Print batch-1 loans longer than `min_days` days as pipe-separated lines."""
     out = _out(spark, out_dir, "loans_export")
     loans = filter_rows(loaded(spark, data_dir, "loans", 1), "days", ">", min_days)
-    write_text(loans, f"{out}/output", pipe_joined(loans))
+    export_rows(loans, f"{out}/output")
     return read_lines(spark, f"{out}/output").select(F.col("value").alias("line"))
 
 

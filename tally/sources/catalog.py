@@ -114,6 +114,11 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:
+    """Every row of the registered table `name`, columns qualified by `alias` (default: the name)."""
+    return spark.table(name).alias(alias or name)
+
+
 def lookup_table(spark: SparkSession, catalog: dict[str, TableDef], name: str) -> DataFrame:
     """The registered table `name`; unknown names fail."""
     if name not in catalog:

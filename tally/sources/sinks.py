@@ -31,6 +31,11 @@ def write_text(df: DataFrame, path: str, line: Column | str) -> None:
     df.select(_col(line).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_kv(df: DataFrame, path: str, key: str, value: str | None = None) -> None:
+    """Write ``key<TAB>value`` lines (or the key alone) in the current order."""
+    write_text(df, path, kv_line(key, value))
+
+
 def write_sorted_kv(df: DataFrame, path: str, key: str, value: str | None = None,
                     descending: bool = False, observe: tuple | None = None) -> None:
     """Write ``key<TAB>value`` lines whose files, read in name order, ascend by key.
@@ -89,6 +94,11 @@ def pipe_joined(df: DataFrame, columns: list[str] | None = None, null_text: str
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in columns])
 
 
+def export_rows(df: DataFrame, path: str, null_text: str = "null") -> None:
+    """Print every row as one pipe-separated text line, fields in column order."""
+    write_text(df, path, pipe_joined(df, null_text=null_text))
+
+
 def write_report(spark: SparkSession, path: str, report: dict) -> None:
     """Write a job's counters as one JSON line next to its outputs."""
     spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "value string") \

@@ -15,6 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def scan_with_position(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a stored Parquet table plus `file` and `row_index` (0-based within the file).
+
+    Positions come from the Parquet reader's file metadata, so they hold for
+    the files as they are now; rewriting the table changes them.
+    """
+    stored = spark.read.parquet(path)
+    return stored.select(*stored.columns, F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.row_index").alias("row_index"))
+
+
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small side table to the driver, refusing one over `max_rows`.
 
