@@ -109,3 +109,28 @@ def line_problem(line: Column | str) -> Column:
             .when(~F.get(parts, 0).rlike(ADDRESS_SHAPE), F.lit("address"))
             .when(~F.get(parts, 1).rlike(TIME_SHAPE), F.lit("time"))
             .when(F.get(parts, 2) == "", F.lit("user")))
+
+
+def written_instant(ts_text: Column | str) -> Column:
+    """The UTC instant of a ``yyyy-MM-dd HH:mm:ss ±hhmm`` time text; NULL for any other spelling."""
+    ts_text = _col(ts_text)
+    return F.when(ts_text.rlike(TIME_SHAPE), F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss Z")))
+
+
+# Arrival delay bands: received before written, within an hour, within three days, later.
+DELAY_BANDS = (("early", None, 0), ("under_1h", 0, 3600), ("1h_to_72h", 3600, 72 * 3600), ("over_72h", 72 * 3600, None))
+UNPARSED_BAND = "unparsed"
+
+
+def delay_band(written: Column, received: Column) -> Column:
+    """Band of (received - written) in seconds, or 'unparsed' when the written time is unknown."""
+    delay = received.cast("double") - written.cast("double")
+    expr = F.when(written.isNull(), F.lit(UNPARSED_BAND))
+    for name, low, high in DELAY_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (delay >= low)
+        if high is not None:
+            cond = cond & (delay < high)
+        expr = expr.when(cond, F.lit(name))
+    return expr

@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.logs import address, address_prefix, field, ip_bucket, month_bucket, strip_trailing_cr
+from tally.functions.logs import (address, address_prefix, delay_band, field, ip_bucket, month_bucket,
+                                  strip_trailing_cr, written_instant)
 from tally.operators import logs as L
 from tally.operators.ranking import top_k
 from tally.session import new_job_dir
@@ -114,6 +115,21 @@ def approx_distinct_users_per_month(spark: SparkSession, data_dir: str, lg_k: in
         .groupBy("bucket").agg(_approx_distinct("user_name", lg_k).alias("users_est"))
 
 
+def arrival_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(source_host, band, lines): how late the collector received each server's lines.
+
+    The written time (local time with offset) is turned into an instant and
+    compared with received_at: bands 'early', 'under_1h', '1h_to_72h',
+    'over_72h', or 'unparsed' for lines without a canonical time.  Sizes the
+    lateness a streaming consumer of the log must tolerate.
+    """
+    text = _text()
+    keyed = access_log(spark, data_dir).select(
+        "source_host", "line_id",
+        delay_band(written_instant(field(text, 2)), F.col("received_at")).alias("band"))
+    return keyed.groupBy("source_host", "band").agg(F.count_distinct("line_id").alias("lines"))
+
+
 # ---------------------------------------------------------------- jobs writing outputs
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:

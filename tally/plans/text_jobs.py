@@ -207,9 +207,9 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def char_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write ``ch<TAB>n`` for every non-whitespace character, ascending by ch."""
+    """Write ``ch<TAB>n`` for every non-whitespace character of the corpus lines, ascending by ch."""
     out = _out(spark, out_dir, "char_count")
-    counts = W.char_count(blocks(spark, data_dir), "body")
+    counts = W.char_count(body_lines(blocks(spark, data_dir), "body", ()), "line")
     write_sorted_kv(counts, f"{out}/output", "ch", "n")
     return read_kv(spark, f"{out}/output", key="ch", value="n")
 

@@ -107,3 +107,37 @@ def test_distinct_counts_ignore_reshipped_rows(spark, log_dir):
 def test_distinct_lines_drop_empty_and_keep_blanks(spark):
     df = spark.createDataFrame([("a",), ("a\r",), ("",), ("\r",), ("  ",), ("a ",)], "line string")
     assert sorted(r["line"] for r in L.distinct_lines(df).collect()) == ["  ", "a", "a "]
+
+
+def test_arrival_delay_bands_match_a_brute_force(spark, sf001):
+    import collections
+    import datetime as dt
+    import re
+
+    shape = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}")
+    rows = spark.read.parquet(f"{sf001}/access_lines.parquet").select("line_id", "source_host", "line", "received_at") \
+        .collect()
+    seen = set()
+    want = collections.Counter()
+    for r in rows:
+        if r["line_id"] in seen:
+            continue
+        seen.add(r["line_id"])
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        parts = text.split(SEP)
+        band = "unparsed"
+        if len(parts) > 1 and shape.fullmatch(parts[1]):
+            try:
+                written = dt.datetime.strptime(parts[1], "%Y-%m-%d %H:%M:%S %z")
+            except ValueError:
+                written = None
+            if written is not None:
+                received = r["received_at"]
+                if received.tzinfo is None:
+                    received = received.replace(tzinfo=dt.timezone.utc)
+                delay = (received - written).total_seconds()
+                band = ("early" if delay < 0 else "under_1h" if delay < 3600
+                        else "1h_to_72h" if delay < 72 * 3600 else "over_72h")
+        want[(r["source_host"], band)] += 1
+    got = {(r["source_host"], r["band"]): r["lines"] for r in log_jobs.arrival_delay_bands(spark, sf001).collect()}
+    assert got == dict(want)
