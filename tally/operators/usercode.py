@@ -53,16 +53,21 @@ def ship_files(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return names
 
 
-def _run_program(command: list[str], shipped: list[str], lines: Iterator[str]) -> Iterator[str]:
-    """Run `command` with `lines` on stdin; yield its stdout lines; raise on failure."""
+def _run_program(command: list[str], shipped: list[str], batches: Iterator[list[str]]) -> Iterator[list[str]]:
+    """Run `command` fed with the lines of `batches`; yield its stdout in lists of lines.
+
+    Input and output move in blocks, not line by line.  Raises when the
+    program exits non-zero.
+    """
     argv = [SparkFiles.get(a) if a in shipped else a for a in command]
     proc = subprocess.Popen(argv, stdin=subprocess.PIPE, stdout=subprocess.PIPE, stderr=subprocess.PIPE)
     errors: list[BaseException] = []
 
     def feed() -> None:
         try:
-            for line in lines:
-                proc.stdin.write(line.encode("utf-8") + b"\n")
+            for lines in batches:
+                if lines:
+                    proc.stdin.write(("\n".join(lines) + "\n").encode("utf-8"))
         except BrokenPipeError:
             pass
         except BaseException as exc:
@@ -75,8 +80,17 @@ def _run_program(command: list[str], shipped: list[str], lines: Iterator[str]) -
 
     writer = threading.Thread(target=feed, daemon=True)
     writer.start()
-    for raw in proc.stdout:
-        yield raw.decode("utf-8").rstrip("\n")
+    pending = b""
+    while True:
+        chunk = proc.stdout.read1(1 << 20)
+        if not chunk:
+            break
+        pending += chunk
+        complete, sep, pending = pending.rpartition(b"\n")
+        if sep:
+            yield complete.decode("utf-8").split("\n")
+    if pending:
+        yield [pending.decode("utf-8")]
     writer.join()
     stderr = proc.stderr.read().decode("utf-8", "replace")
     code = proc.wait()
@@ -91,24 +105,16 @@ def pipe_program(df: DataFrame, column: str, command: list[str], files: Iterable
 
     `files` are local program files shipped to every worker; an argument of
     `command` equal to a shipped file's name is replaced by its worker path.
-    NULL values are skipped.  The program runs once per partition.
+    NULL values are skipped.  The program runs once per partition, reading
+    the partition's values on stdin while its output streams back.
     """
     shipped = ship_files(df.sparkSession, files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def inputs() -> Iterator[str]:
-            for b in batches:
-                for v in b.column(0).to_pylist():
-                    if v is not None:
-                        yield v
-        out: list[str] = []
-        for line in _run_program(command, shipped, inputs()):
-            out.append(line)
-            if len(out) >= _OUTPUT_BATCH:
-                yield pa.RecordBatch.from_pydict({"line": out})
-                out = []
-        if out:
-            yield pa.RecordBatch.from_pydict({"line": out})
+        inputs = ([v for v in b.column(0).to_pylist() if v is not None] for b in batches)
+        for lines in _run_program(command, shipped, inputs):
+            if lines:
+                yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string())], names=["line"])
 
     return df.select(F.col(column).cast("string")).mapInArrow(run, "line string")
 

@@ -12,6 +12,7 @@ import re
 import sys
 from collections.abc import Iterator
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tally.operators import usercode as U
 from tally.operators.words import explode_tokens
 from tally.session import new_job_dir
 from tally.sources.sinks import read_kv, write_sorted_kv
-from tally.sources.tables import read_table
+from tally.sources.tables import read_table, spread
 from tally.sources.text import body_lines
 
 _TOKEN = re.compile(f"[^{re.escape(WHITESPACE)}]+")
@@ -32,7 +33,8 @@ def _python() -> str:
 
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_blocks")
+    """The text blocks, spread over the cores when the table arrives in too few partitions."""
+    return spread(read_table(spark, data_dir, "text_blocks"))
 
 
 def tokens_containing(row: dict, term: str) -> Iterator[tuple]:
@@ -76,6 +78,11 @@ def external_program_word_count_job(spark: SparkSession, data_dir: str, out_dir:
     counts = U.pipe_map_reduce(lines, "line", [_python(), "word_count_map.py"],
                                [_python(), "word_count_reduce.py"],
                                [U.WORD_COUNT_MAP, U.WORD_COUNT_REDUCE])
-    counts = counts.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("n"))
-    write_sorted_kv(counts, f"{out}/output", "word", "n")
+    # Kept for the sort: its sampling pass would otherwise run the programs a second time.
+    counts = counts.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("n")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_sorted_kv(counts, f"{out}/output", "word", "n")
+    finally:
+        counts.unpersist()
     return read_kv(spark, f"{out}/output")
