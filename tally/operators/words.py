@@ -8,7 +8,7 @@ the shuffle, however often it occurs.  Tokens keep case and punctuation
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tally.functions.text import (WHITESPACE, delimiter_tokens, first_char, full_match,
@@ -107,6 +107,18 @@ def initial_counter_columns(word: Column | str) -> list[Column]:
     return cols
 
 
+def observed_word_count(df: DataFrame, text: str = "body") -> tuple[DataFrame, Observation]:
+    """Word counts plus an Observation that fills with the A, E, I, O, U and ALL counters.
+
+    The counters are gathered while the counts are consumed, with no second
+    pass.  Read the observation after one action on the counts; put any
+    range sort of the counts below `observe` (as the sorted writers do),
+    since a sort's sampling pass would otherwise count rows twice.
+    """
+    observation = Observation("initial_counters")
+    return word_count(df, text).observe(observation, *initial_counter_columns("word")), observation
+
+
 def counters_as_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn the six counter columns into rows (counter, n), without any join."""
     pairs = ", ".join(f"'{c}', `{c}`" for c in (*VOWELS, "ALL"))

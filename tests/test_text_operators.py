@@ -128,3 +128,9 @@ def test_lines_split_at_every_break(spark):
     df = spark.createDataFrame([("a\r\nb\rc\n\nd\n",), ("",), (None,), ("\n",), ("x",)], "body string")
     got = [r["l"] for r in df.select(lines("body").alias("l")).collect()]
     assert got == [["a", "b", "c", "", "d"], None, None, [""], ["x"]]
+
+
+def test_observed_word_count_fills_counters(text):
+    counts, counters = W.observed_word_count(text, "body")
+    assert counts.count() == 18
+    assert counters.get == {"A": 4, "E": 0, "I": 3, "O": 4, "U": 0, "ALL": 18}
