@@ -91,6 +91,7 @@ def test_table_diff_counts_repeats(spark):
     actual = spark.createDataFrame([(1,), (3,), (3,)], "k int")
     got = sorted(tuple(r) for r in TB.table_diff(expected, actual).collect())
     assert got == [("missing", 1), ("missing", 1), ("missing", 2), ("unexpected", 3), ("unexpected", 3)]
+    assert sorted(tuple(r) for r in TB.table_diff(expected, actual, chunk=1).collect()) == got
     assert sorted(r[0] for r in TB.missing_rows(expected, actual).collect()) == [2]
 
 
