@@ -222,8 +222,10 @@ def refresh_table_from_delivery(spark: SparkSession, data_dir: str, out_dir: str
     cols = loans.column_names
     lines = read_table(spark, data_dir, "load_lines")
     both = load_table(lines.where(F.col("batch").isin(1, 2)), loans, keep=("batch", "line_no"))
-    first = TB.latest_per_key(both.where(F.col("batch") == 1), key, "line_no", cols)
-    second = TB.latest_per_key(both.where(F.col("batch") == 2), key, "line_no", cols)
+    # One aggregation for both deliveries; each delivery is a filter above its shared shuffle.
+    latest = TB.latest_per_key(both, ["batch", key], "line_no", ["batch", *cols])
+    first = latest.where(F.col("batch") == 1).select(*cols)
+    second = latest.where(F.col("batch") == 2).select(*cols)
     doomed = TB.keys_to_remove(read_table(spark, data_dir, "removals"), "loans")
     refreshed = TB.upsert(TB.delete_rows(first, doomed, key), second, key)
     refreshed.write.mode("errorifexists").parquet(f"{out}/loans")
