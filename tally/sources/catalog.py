@@ -53,14 +53,9 @@ def _fail(message: str, line) -> F.Column:
     return F.raise_error(F.concat(F.lit(message + ": "), line))
 
 
-def parse_catalog(catalog_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
-    """One row per declared column: table_name, position, column_name, col_type, primary_key.
-
-    A later line (higher `line_no`) declaring the same table name replaces the
-    earlier one.  Names are case-sensitive; types are reported lower-case.
-    Unknown types, unknown annotations and malformed lines raise when the
-    result is computed.
-    """
+def declared_columns(catalog_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
+    """Every column declaration of every catalog line: line_no, table_name, position,
+    column_name, col_type, primary_key.  Errors raise when the result is computed."""
     text = F.col(line)
     shape_ok = text.rlike("\\A[^()]*\\([^()]*\\)[ \\t]*\\z")
     name = F.trim(F.substring_index(text, "(", 1))
@@ -75,7 +70,7 @@ def parse_catalog(catalog_lines: DataFrame, line_no: str = "line_no", line: str
     n_parts = F.size(parts)
     col_type = F.lower(F.get(parts, 1))
     note = F.get(parts, 2)
-    columns = parsed.select(
+    return parsed.select(
         "line_no", "table_name",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.when((n_parts >= 2) & (n_parts <= 3) & (F.get(parts, 0) != ""), F.get(parts, 0))
@@ -85,6 +80,17 @@ def parse_catalog(catalog_lines: DataFrame, line_no: str = "line_no", line: str
         F.when(n_parts == 2, F.lit(False)).when(F.lower(note) == "pk", F.lit(True))
         .otherwise(_fail("unknown column annotation", F.col("line"))).alias("primary_key"),
     )
+
+
+def parse_catalog(catalog_lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
+    """One row per declared column: table_name, position, column_name, col_type, primary_key.
+
+    A later line (higher `line_no`) declaring the same table name replaces the
+    earlier one.  Names are case-sensitive; types are reported lower-case.
+    Unknown types, unknown annotations and malformed lines raise when the
+    result is computed.
+    """
+    columns = declared_columns(catalog_lines, line_no, line)
     latest = F.max("line_no").over(Window.partitionBy("table_name"))
     return (columns.withColumn("latest", latest)
             .where(F.col("line_no") == F.col("latest"))
@@ -92,11 +98,19 @@ def parse_catalog(catalog_lines: DataFrame, line_no: str = "line_no", line: str
 
 
 def catalog_tables(catalog_lines: DataFrame) -> dict[str, TableDef]:
-    """Parse the catalog and return its tables by name (driver-side metadata)."""
-    rows = bounded_rows(parse_catalog(catalog_lines), MAX_CATALOG_COLUMNS, "the catalog")
+    """Parse the catalog and return its tables by name (driver-side metadata).
+
+    The declarations are few, so the "later line wins" rule is applied here
+    rather than with a shuffle.
+    """
+    rows = bounded_rows(declared_columns(catalog_lines), MAX_CATALOG_COLUMNS, "the catalog")
+    latest: dict[str, int] = {}
+    for r in rows:
+        latest[r["table_name"]] = max(latest.get(r["table_name"], r["line_no"]), r["line_no"])
     grouped: dict[str, list] = {}
     for r in rows:
-        grouped.setdefault(r["table_name"], []).append(r)
+        if r["line_no"] == latest[r["table_name"]]:
+            grouped.setdefault(r["table_name"], []).append(r)
     tables = {}
     for name, cols in grouped.items():
         cols.sort(key=lambda r: r["position"])
