@@ -21,7 +21,7 @@ from tally.operators import tables as TB
 from tally.session import new_job_dir
 from tally.sources.catalog import TableDef, catalog_tables, lookup_table, parse_catalog, register_tables
 from tally.sources.delimited import classify_lines, load_table
-from tally.sources.sinks import export_rows, read_lines, write_report
+from tally.sources.sinks import export_rows, read_lines, run_writes, write_report
 from tally.sources.tables import read_table, scan_with_position
 
 log = logging.getLogger(__name__)
@@ -81,18 +81,20 @@ def delimited_bulk_load_job(spark: SparkSession, data_dir: str, batch: int = 1,
     classified = classify_lines(export_lines(spark, data_dir, batch), tables) \
         .select("target", "file_name", "line_no", "line", "reason") \
         .persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = classified.where(F.col("reason").isNull())
+    rejected = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")) \
+        .select("file_name", "line_no", "line", "reason")
+    summary = classified.groupBy("file_name").agg(
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason") == "blank").alias("skipped"),
+        F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("rejected"))
+    writes = [lambda t=table: load_table(accepted, t).write.mode("errorifexists").parquet(f"{out}/tables/{t.name}")
+              for table in tables.values()]
+    writes.append(lambda: rejected.write.mode("errorifexists").parquet(f"{out}/rejects"))
+    writes.append(lambda: summary.write.mode("errorifexists").json(f"{out}/report"))
     try:
-        for name, table in tables.items():
-            load_table(classified.where(F.col("reason").isNull()), table) \
-                .write.mode("errorifexists").parquet(f"{out}/tables/{name}")
-        classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")) \
-            .select("file_name", "line_no", "line", "reason") \
-            .write.mode("errorifexists").parquet(f"{out}/rejects")
-        summary = classified.groupBy("file_name").agg(
-            F.count_if(F.col("reason").isNull()).alias("loaded"),
-            F.count_if(F.col("reason") == "blank").alias("skipped"),
-            F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("rejected"))
-        summary.write.mode("errorifexists").json(f"{out}/report")
+        classified.count()
+        run_writes(writes)
     finally:
         classified.unpersist()
     return spark.read.schema(tables[returned].schema).parquet(f"{out}/tables/{returned}")
@@ -228,8 +230,11 @@ def refresh_table_from_delivery(spark: SparkSession, data_dir: str, out_dir: str
     second = latest.where(F.col("batch") == 2).select(*cols)
     doomed = TB.keys_to_remove(read_table(spark, data_dir, "removals"), "loans")
     refreshed = TB.upsert(TB.delete_rows(first, doomed, key), second, key)
-    refreshed.write.mode("errorifexists").parquet(f"{out}/loans")
-    counts = TB.refresh_counts(first, doomed, second, key).collect()[0].asDict()
+    counts: dict = {}
+    run_writes([
+        lambda: refreshed.write.mode("errorifexists").parquet(f"{out}/loans"),
+        lambda: counts.update(TB.refresh_counts(first, doomed, second, key).collect()[0].asDict()),
+    ])
     write_report(spark, f"{out}/report", {k: int(v) for k, v in counts.items()})
     log.info("loans refresh: %s", counts)
     return spark.read.parquet(f"{out}/loans")

@@ -10,6 +10,8 @@ task, which plain hash partitioning on the bucket would do.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,3 +110,18 @@ def write_report(spark: SparkSession, path: str, report: dict) -> None:
 def read_report(spark: SparkSession, path: str) -> dict:
     rows = read_lines(spark, path).collect()
     return json.loads(rows[0]["value"]) if rows else {}
+
+
+def run_writes(writes: list[Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent write jobs at the same time from driver threads.
+
+    Each small write leaves most cores idle while it starts and commits;
+    submitting them together lets Spark schedule their tasks side by side.
+    The first failure is raised after all writes have finished.
+    """
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(writes)))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()

@@ -28,6 +28,7 @@ from tally.functions.logs import address, address_prefix, field, ip_bucket, mont
 from tally.operators.words import explode_tokens
 from tally.sources.catalog import TableDef
 from tally.sources.delimited import classify_lines, load_table
+from tally.sources.sinks import run_writes
 
 
 @dataclass(frozen=True)
@@ -137,13 +138,15 @@ def continuous_load(lines: DataFrame, tables: dict[str, TableDef], layout: Strea
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
+        writes = [lambda t=table: load_table(batch, t, keep=("batch",)).write.mode("overwrite")
+                  .parquet(f"{layout.output}/tables/{t.name}/epoch={epoch_id}")
+                  for table in tables.values()]
+        writes.append(lambda: classify_lines(batch, tables).where(F.col("reason").isNotNull())
+                      .select("file_name", "line_no", "line", "reason")
+                      .write.mode("overwrite").parquet(f"{layout.output}/rejects/epoch={epoch_id}"))
         try:
-            for name, table in tables.items():
-                load_table(batch, table, keep=("batch",)).write.mode("overwrite") \
-                    .parquet(f"{layout.output}/tables/{name}/epoch={epoch_id}")
-            classify_lines(batch, tables).where(F.col("reason").isNotNull()) \
-                .select("file_name", "line_no", "line", "reason") \
-                .write.mode("overwrite").parquet(f"{layout.output}/rejects/epoch={epoch_id}")
+            batch.count()
+            run_writes(writes)
         finally:
             batch.unpersist()
 
