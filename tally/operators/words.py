@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tally.functions.text import (WHITESPACE, delimiter_tokens, first_char, full_match,
+from tally.functions.text import (delimiter_tokens, first_char, full_match,
                                   non_blank_characters, tokens)
 from tally.sources.tables import broadcast_if_small
 
@@ -72,9 +72,10 @@ def search_count(df: DataFrame, text: str, term: str) -> DataFrame:
     """(word, n) for tokens exactly equal to `term`; no row when it never occurs.
 
     Text that does not contain the term at all is dropped before tokenizing.
+    A term holding a delimiter can never equal a token and gives no row.
     """
-    if not term or any(c in WHITESPACE for c in term):
-        raise ValueError("term must be a non-empty token")
+    if not term:
+        raise ValueError("term must be non-empty")
     hits = explode_tokens(df.where(F.col(text).contains(term)), text).where(F.col("word") == term)
     return count_words(hits)
 

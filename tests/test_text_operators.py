@@ -54,6 +54,7 @@ def test_char_count_keeps_code_points(spark):
 def test_search_count(text):
     assert counts_of(W.search_count(text, "body", "island")) == {"island": 1}
     assert W.search_count(text, "body", "zebra").count() == 0
+    assert W.search_count(text, "body", "the Doctor").count() == 0
 
 
 def test_regex_count_default_space_delimiter(text):
