@@ -1,61 +1,38 @@
 """Bounded-memory summaries.
 
-`heavy_hitters` finds the most frequent values of a column with Misra-Gries
-summaries (the mergeable form of Agarwal et al., "Mergeable Summaries", 2012).
-Each task keeps at most m counters: every Arrow batch is counted exactly,
-added to the running summary, and when more than m values remain the
-(m+1)-th largest count is subtracted from all and non-positive counters drop.
-Each subtraction removes at least (m+1) times its amount from a total that
-never exceeds the task's N_t, so a value's count is under-estimated by at most
-N_t/(m+1).  Summing the per-task summaries (at most m rows per task) keeps the
-estimates lower bounds with error at most N/(m+1) overall, with
-m = ceil(1/error).  The only shuffle carries those small summaries.
+`heavy_hitters` finds the most frequent values of a column with Spark's
+built-in ``approx_top_k`` aggregate, a frequent-items sketch (the mergeable
+Misra-Gries family; Agarwal et al., "Mergeable Summaries", 2012).  Each task
+keeps a sketch of at most `max_items` counters, only sketches are shuffled,
+and every estimate is within a fixed fraction of the row count N of the true
+count: about 3.5 / map size, where the sketch's map holds at least
+`max_items` entries.  With the default sizing (20 / error items) that
+fraction is far below half the requested `error`, which is what the
+guarantees below need.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _summarize(values: Iterator[pd.Series], capacity: int) -> pd.Series:
-    summary = pd.Series(dtype="int64")
-    for batch in values:
-        counts = batch.dropna().value_counts()
-        summary = counts if summary.empty else summary.add(counts, fill_value=0)
-        if len(summary) > capacity:
-            pos = len(summary) - capacity - 1
-            cut = np.partition(summary.to_numpy(), pos)[pos]
-            summary = summary[summary > cut] - cut
-    return summary.astype("int64")
-
-
-def misra_gries(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per-task summaries: (value, n_est) rows, at most `capacity` per task."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = _summarize((b[column] for b in batches), capacity)
-        if len(summary):
-            yield pd.DataFrame({column: summary.index.astype(object), "n_est": summary.to_numpy()})
-    out_type = df.schema[column].dataType.simpleString()
-    return df.select(column).mapInPandas(run, f"`{column}` {out_type}, n_est bigint")
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int, error: float = 0.001) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, k: int, error: float = 0.001,
+                  max_items: int | None = None) -> DataFrame:
     """The `k` values with the largest estimated counts: `column`, n_est.
 
-    Every estimate is within error * N below the true count (N = rows), so
+    Every estimate is within error / 2 * N of the true count (N = rows), so
     each value whose count exceeds the k-th largest count by more than
     error * N is returned, and no returned value falls more than error * N
     below it.
     """
     if not 0 < error < 1:
         raise ValueError("error must be in (0, 1)")
-    capacity = math.ceil(1 / error)
-    partial = misra_gries(df, column, capacity)
-    merged = partial.groupBy(column).agg(F.sum("n_est").cast("bigint").alias("n_est"))
-    return merged.orderBy(F.desc("n_est"), F.asc(column)).limit(k)
+    if k < 1:
+        raise ValueError("k must be positive")
+    tracked = max(max_items or math.ceil(20 / error), k)
+    top = df.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("_top"))
+    return top.select(F.explode("_top").alias("_e")) \
+        .select(F.col("_e.item").alias(column), F.col("_e.count").cast("bigint").alias("n_est"))
