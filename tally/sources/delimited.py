@@ -17,7 +17,7 @@ filter on the target column reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.delimited import MAX_STRING_LENGTH, cut, remove_cr, split_fields, strict_int, trim_low
@@ -79,3 +79,20 @@ def load_table(lines: DataFrame, table: TableDef, target: str | None = "target",
         lines = lines.where(F.col(target) == table.name)
     accepted = lines.where(line_reason(F.col(line), table).isNull())
     return accepted.select(*keep, *typed_fields(F.col(line), table, max_len))
+
+
+def read_delimited_files(spark: SparkSession, path: str, table: TableDef,
+                         max_len: int = MAX_STRING_LENGTH) -> tuple[DataFrame, DataFrame]:
+    """Load comma-separated text files (a file, folder or glob) into `table`'s rows.
+
+    Files are split at LF only, so a CR before it is removed by the rule like
+    any other CR.  Returns (accepted rows, set-aside lines with file and
+    reason); blank lines appear in neither.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path) \
+        .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    reason = line_reason(F.col("line"), table)
+    accepted = lines.where(reason.isNull()).select(*typed_fields(F.col("line"), table, max_len))
+    rejected = lines.select("file", "line", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull() & (F.col("reason") != "blank"))
+    return accepted, rejected

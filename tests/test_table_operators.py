@@ -7,8 +7,9 @@ from pyspark.sql.utils import AnalysisException
 
 from tally.functions.predicates import filter_contains, filter_rows
 from tally.operators import tables as TB
-from tally.sources.catalog import ColumnDef, TableDef, catalog_tables, parse_catalog
-from tally.sources.delimited import classify_lines, load_table
+from tally.sources.catalog import (ColumnDef, TableDef, catalog_tables, lookup_table, parse_catalog, register_tables,
+                                   scan_table)
+from tally.sources.delimited import classify_lines, load_table, read_delimited_files
 from tally.sources.sinks import pipe_joined
 
 PAIR = TableDef("pair", (ColumnDef("id", "int", True), ColumnDef("name", "string")))
@@ -116,3 +117,21 @@ def test_append_refuses_other_types(spark, scratch):
         TB.append_rows(spark, f"{scratch}/t", spark.createDataFrame([("a", 1)], "k string, v int"))
     TB.append_rows(spark, f"{scratch}/t", spark.createDataFrame([(2, "b")], "x int, y string"))
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_read_delimited_files(spark, scratch):
+    # a made-up export file: CRLF endings, a blank line, a bad integer, no final newline
+    with open(f"{scratch}/pairs.csv", "wb") as f:
+        f.write(b"1, pear\r\n\r\n2x,plum\r\n3,fig")
+    accepted, rejected = read_delimited_files(spark, f"{scratch}/pairs.csv", PAIR)
+    assert sorted(tuple(r) for r in accepted.collect()) == [(1, "pear"), (3, "fig")]
+    assert [(r["line"], r["reason"]) for r in rejected.collect()] == [("2x,plum\r", "bad_int")]
+
+
+def test_registered_tables_are_queryable_by_name(spark):
+    lines = load(spark, ["1,pear", "2,plum"])
+    register_tables(spark, {"pairs_for_test": load_table(lines, PAIR)})
+    assert sorted(tuple(r) for r in scan_table(spark, "pairs_for_test", "p").select("p.id", "p.name").collect()) == \
+        [(1, "pear"), (2, "plum")]
+    with pytest.raises(KeyError):
+        lookup_table(spark, {"pair": PAIR}, "nothing")
