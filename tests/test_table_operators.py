@@ -135,3 +135,26 @@ def test_registered_tables_are_queryable_by_name(spark):
         [(1, "pear"), (2, "plum")]
     with pytest.raises(KeyError):
         lookup_table(spark, {"pair": PAIR}, "nothing")
+
+
+def test_rows_with_storage_position_point_at_their_rows(spark, sf001, scratch):
+    import collections
+    from urllib.parse import urlparse
+
+    import pyarrow.parquet as pq
+
+    from tally.plans import table_jobs
+
+    rows = table_jobs.rows_with_storage_position(spark, sf001, out_dir=scratch).collect()
+    assert len({(r["file"], r["row_index"]) for r in rows}) == len(rows)
+    by_file = collections.defaultdict(list)
+    for r in rows:
+        by_file[r["file"]].append(r)
+    for file, file_rows in by_file.items():
+        stored = pq.read_table(urlparse(file).path).to_pylist()
+        assert sorted(r["row_index"] for r in file_rows) == list(range(len(stored)))
+        for r in file_rows:
+            assert stored[r["row_index"]] == {c: r[c] for c in ("copy_id", "title", "shelf", "pages")}
+    loaded = table_jobs.loaded(spark, sf001, "copies", 1).collect()
+    assert collections.Counter(tuple(r) for r in loaded) == \
+        collections.Counter((r["copy_id"], r["title"], r["shelf"], r["pages"]) for r in rows)
