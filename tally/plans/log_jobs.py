@@ -164,13 +164,13 @@ def month_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def malformed_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(line_id, line, problem): write clean and quarantined lines apart; return the quarantine.
 
-    Each distinct line id is written once, under ``verdict=clean`` or
-    ``verdict=quarantine`` with the first failing shape check.
+    Each distinct line id is written once, under ``status=clean`` or
+    ``status=quarantine`` with the first failing shape check.
     """
     out = _out(spark, out_dir, "log_quarantine")
     checked = L.check_lines(access_log(spark, data_dir)).dropDuplicates(["line_id"])
-    verdict = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    checked.withColumn("verdict", verdict).write.mode("errorifexists").partitionBy("verdict") \
+    status = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status") \
         .parquet(f"{out}/output")
     back = spark.read.parquet(f"{out}/output")
-    return back.where(F.col("verdict") == "quarantine").select("line_id", "line", "problem")
+    return back.where(F.col("status") == "quarantine").select("line_id", "line", "problem")
