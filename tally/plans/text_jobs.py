@@ -173,29 +173,33 @@ def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             delims = None if r["kind"] == "term" else " "
         by_set.setdefault(delims, []).append(r)
     body = F.col("body")
-    sets = []
-    checks = []
     word = F.col("word")
+    sets = []
+    matched = None
     for i, (delims, reqs) in enumerate(by_set.items()):
         arr = tokens(body) if delims is None else delimiter_tokens(body, delims)
         sets.append(F.struct(F.lit(i).alias("set_id"), arr.alias("words")))
+        checks = []
         for r in reqs:
             ok = (word == F.lit(r["pattern"])) if r["kind"] == "term" else full_match(word, r["pattern"])
-            checks.append(F.when((F.col("set_id") == i) & ok, F.lit(r["request_id"]).cast("bigint")))
+            checks.append(F.when(ok, F.lit(r["request_id"]).cast("bigint")))
+        ids = F.array_compact(F.array(*checks))
+        in_set = F.col("set_id") == i
+        matched = F.when(in_set, ids) if matched is None else matched.when(in_set, ids)
     per_set = blocks(spark, data_dir).select(F.explode(F.array(*sets)).alias("s")) \
         .select(F.col("s.set_id").alias("set_id"), F.explode("s.words").alias("word"))
-    hits = per_set.select("word", F.explode(F.array_compact(F.array(*checks))).alias("request_id"))
+    hits = per_set.select("word", F.explode(matched).alias("request_id"))
     return hits.groupBy("request_id", "word").agg(F.count(F.lit(1)).alias("n")) \
         .select("request_id", "word", "n")
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(words_est): HyperLogLog++ estimate of the corpus vocabulary size."""
+    """(words_est): HLL sketch estimate of the corpus vocabulary size."""
     return W.approx_distinct_words(blocks(spark, data_dir), "body")
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """(word, n_est): the k most frequent words from bounded per-task summaries."""
+    """(word, n_est): the k most frequent words from bounded per-task frequent-items sketches."""
     toks = W.explode_tokens(blocks(spark, data_dir), "body")
     return heavy_hitters(toks, "word", k, error=0.001).select("word", "n_est")
 
