@@ -80,15 +80,23 @@ def ip_bucket(prefix: Column | str, buckets: dict[int, tuple[str, ...]] | None =
 
 
 def month_bucket(ts_text: Column | str, year: int = MONTH_YEAR,
-                 other: int = OTHER_MONTH_BUCKET) -> Column:
+                 other: int = OTHER_MONTH_BUCKET, on_error: str = "other") -> Column:
     """m-1 when the written month is `year`-01..`year`-12, else `other`.
 
-    The local date as written decides; a missing or short time text is `other`.
+    The local date as written decides.  A missing time text or one under
+    seven characters goes to `other` (``on_error="other"``) or fails the job
+    (``on_error="raise"``).
     """
-    month = F.substring(_col(ts_text), 1, 7)
+    if on_error not in ("other", "raise"):
+        raise ValueError("on_error must be 'other' or 'raise'")
+    ts_text = _col(ts_text)
+    month = F.substring(ts_text, 1, 7)
     months = [f"{year:04d}-{m:02d}" for m in range(1, 13)]
-    return F.when(month.isin(months), F.substring(month, 6, 2).cast("int") - 1) \
-        .otherwise(F.lit(other)).cast("int")
+    bucket = F.when(month.isin(months), F.substring(month, 6, 2).cast("int") - 1)
+    if on_error == "raise":
+        bucket = bucket.when(ts_text.isNull() | (F.length(ts_text) < 7),
+                             F.raise_error(F.lit("log line without a usable month")))
+    return bucket.otherwise(F.lit(other)).cast("int")
 
 
 # Shape of a well-formed line, checked in this order.

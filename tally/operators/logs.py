@@ -23,10 +23,14 @@ def with_line_text(log: DataFrame, line: str = "line") -> DataFrame:
     return log.withColumn(line, strip_trailing_cr(F.col(line)))
 
 
-def distinct_lines(log: DataFrame, line: str = "line") -> DataFrame:
-    """Each distinct non-empty line text once (column `line`), compared exactly."""
+def distinct_lines(log: DataFrame, line: str = "line", distinct: bool = True) -> DataFrame:
+    """Each distinct non-empty line text once (column `line`), compared exactly.
+
+    With ``distinct=False`` every non-empty line is kept, repeats included.
+    """
     text = strip_trailing_cr(F.col(line))
-    return log.select(text.alias("line")).where(F.col("line") != "").distinct()
+    lines = log.select(text.alias("line")).where(F.col("line") != "")
+    return lines.distinct() if distinct else lines
 
 
 def parse_lines(log: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,8 +57,9 @@ def with_ip_bucket(lines: DataFrame, line: str = "line", out: str = "bucket") ->
     return lines.withColumn(out, ip_bucket(address_prefix(address(F.col(line)))))
 
 
-def with_month_bucket(lines: DataFrame, line: str = "line", out: str = "bucket") -> DataFrame:
-    return lines.withColumn(out, month_bucket(field(F.col(line), 2)))
+def with_month_bucket(lines: DataFrame, line: str = "line", out: str = "bucket",
+                      on_error: str = "other") -> DataFrame:
+    return lines.withColumn(out, month_bucket(field(F.col(line), 2), on_error=on_error))
 
 
 def has_short_month(line) -> F.Column:

@@ -136,22 +136,29 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_job_dir(spark, name)
 
 
-def ip_prefix_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write distinct log lines into seven address-range outputs, each sorted by line."""
+def ip_prefix_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        distinct: bool = True) -> DataFrame:
+    """Write distinct log lines into seven address-range outputs, each sorted by line.
+
+    ``distinct=False`` keeps repeated lines (each non-empty row is written).
+    """
     out = _out(spark, out_dir, "ip_prefix_split")
-    lines = L.with_ip_bucket(L.distinct_lines(access_log(spark, data_dir)))
+    lines = L.with_ip_bucket(L.distinct_lines(access_log(spark, data_dir), distinct=distinct))
     write_buckets(lines, f"{out}/output", "bucket", "line")
     return read_buckets(spark, f"{out}/output")
 
 
-def month_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def month_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    distinct: bool = True, on_error: str = "other") -> DataFrame:
     """Write distinct log lines into thirteen outputs by written month, each sorted.
 
     Lines with no time field or one under seven characters go to the last
-    bucket; how many there were is reported beside the outputs.
+    bucket (or fail the job with ``on_error="raise"``); how many there were is
+    reported beside the outputs.  ``distinct=False`` keeps repeated lines.
     """
     out = _out(spark, out_dir, "month_split")
-    lines = L.with_month_bucket(L.distinct_lines(access_log(spark, data_dir)))
+    lines = L.with_month_bucket(L.distinct_lines(access_log(spark, data_dir), distinct=distinct),
+                                on_error=on_error)
     short = Observation("short_month")
     write_buckets(lines, f"{out}/output", "bucket", "line",
                   observe=(short, [F.count_if(L.has_short_month(F.col("line"))).alias("lines_without_month")]))

@@ -68,16 +68,26 @@ def typed_fields(line: Column, table: TableDef, max_len: int = MAX_STRING_LENGTH
 
 
 def load_table(lines: DataFrame, table: TableDef, target: str | None = "target", line: str = "line",
-               keep: tuple[str, ...] = (), max_len: int = MAX_STRING_LENGTH) -> DataFrame:
+               keep: tuple[str, ...] = (), max_len: int = MAX_STRING_LENGTH,
+               on_error: str = "reject") -> DataFrame:
     """Accepted rows of `table` from raw export lines.
 
     When `target` names a column, only lines whose target is this table are
     used.  `keep` columns (for example the batch or line number) are carried
-    in front of the typed columns.
+    in front of the typed columns.  Malformed lines are left out
+    (``on_error="reject"``; `classify_lines` lists them) or fail the job
+    (``on_error="raise"``).  Blank lines are always skipped.
     """
+    if on_error not in ("reject", "raise"):
+        raise ValueError("on_error must be 'reject' or 'raise'")
     if target is not None:
         lines = lines.where(F.col(target) == table.name)
-    accepted = lines.where(line_reason(F.col(line), table).isNull())
+    reason = line_reason(F.col(line), table)
+    if on_error == "raise":
+        bad = reason.isNotNull() & (reason != "blank")
+        lines = lines.where(F.when(bad, F.raise_error(F.concat(F.lit("malformed line: "), F.col(line))))
+                            .otherwise(F.lit(True)))
+    accepted = lines.where(reason.isNull())
     return accepted.select(*keep, *typed_fields(F.col(line), table, max_len))
 
 

@@ -141,3 +141,16 @@ def test_arrival_delay_bands_match_a_brute_force(spark, sf001):
         want[(r["source_host"], band)] += 1
     got = {(r["source_host"], r["band"]): r["lines"] for r in log_jobs.arrival_delay_bands(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def test_month_bucket_can_fail_on_lines_without_month(spark):
+    df = spark.createDataFrame([("2014-03-05 10:00:00 -0500",), ("2014",)], "ts string")
+    with pytest.raises(Exception, match="without a usable month"):
+        df.select(month_bucket("ts", on_error="raise")).collect()
+    assert df.limit(1).select(month_bucket("ts", on_error="raise")).first()[0] == 2
+
+
+def test_split_can_keep_repeated_lines(spark, log_dir):
+    kept = log_jobs.ip_prefix_split_job(spark, log_dir, distinct=False).count()
+    distinct = log_jobs.ip_prefix_split_job(spark, log_dir).count()
+    assert kept == distinct + 2

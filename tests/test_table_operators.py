@@ -158,3 +158,9 @@ def test_rows_with_storage_position_point_at_their_rows(spark, sf001, scratch):
     loaded = table_jobs.loaded(spark, sf001, "copies", 1).collect()
     assert collections.Counter(tuple(r) for r in loaded) == \
         collections.Counter((r["copy_id"], r["title"], r["shelf"], r["pages"]) for r in rows)
+
+
+def test_loading_can_fail_on_malformed_lines(spark):
+    assert load_table(load(spark, ["1,a", "", "2,b"]), PAIR, on_error="raise").count() == 2
+    with pytest.raises(Exception, match="malformed line"):
+        load_table(load(spark, ["1,a", "x,b"]), PAIR, on_error="raise").collect()
