@@ -78,8 +78,17 @@ def _run_program(command: list[str], shipped: list[str], batches: Iterator[list[
             except BrokenPipeError:
                 pass
 
+    stderr_tail = bytearray()
+
+    def drain_stderr() -> None:
+        for chunk in iter(lambda: proc.stderr.read1(1 << 16), b""):
+            stderr_tail.extend(chunk)
+            del stderr_tail[:-8192]
+
     writer = threading.Thread(target=feed, daemon=True)
+    reader = threading.Thread(target=drain_stderr, daemon=True)
     writer.start()
+    reader.start()
     pending = b""
     while True:
         chunk = proc.stdout.read1(1 << 20)
@@ -92,8 +101,9 @@ def _run_program(command: list[str], shipped: list[str], batches: Iterator[list[
     if pending:
         yield [pending.decode("utf-8")]
     writer.join()
-    stderr = proc.stderr.read().decode("utf-8", "replace")
     code = proc.wait()
+    reader.join()
+    stderr = bytes(stderr_tail).decode("utf-8", "replace")
     if errors:
         raise errors[0]
     if code != 0:

@@ -96,3 +96,10 @@ def test_flat_map_rows_passes_parameters(spark):
 def test_flat_map_rows_with_no_output(spark):
     df = spark.createDataFrame([(1, "abc")], "id int, body string")
     assert U.flat_map_rows(df, _words_with, "id int, word string", term="zzz").count() == 0
+
+
+def test_pipe_program_survives_a_chatty_stderr(spark):
+    df = spark.createDataFrame([(f"line {i}",) for i in range(2000)], "line string").repartition(2)
+    script = "import sys\nfor l in sys.stdin:\n    sys.stderr.write('x' * 1000 + '\\n')\n    sys.stdout.write(l)\n"
+    got = U.pipe_program(df, "line", ["python3", "-c", script])
+    assert got.count() == 2000
