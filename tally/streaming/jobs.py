@@ -93,10 +93,27 @@ def latest_epoch(spark: SparkSession, output: str) -> DataFrame:
 
 # ---------------------------------------------------------------- corpus
 
-def running_word_count(blocks: DataFrame, layout: StreamLayout, once: bool = True) -> StreamingQuery:
-    """Keep (word, n) over all blocks seen; publish the complete table each micro-batch."""
+def latest_values(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
+    """The current table from epochs that hold only changed rows: per key, its newest row."""
+    changes = spark.read.parquet(output)
+    values = [c for c in changes.columns if c not in key and c != "epoch"]
+    newest = changes.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_row"))
+    return newest.select(*key, "_row.*")
+
+
+def running_word_count(blocks: DataFrame, layout: StreamLayout, once: bool = True,
+                       publish: str = "complete") -> StreamingQuery:
+    """Keep (word, n) over all blocks seen.
+
+    ``publish="complete"`` writes the complete table each micro-batch (read it
+    with `latest_epoch`); ``publish="changes"`` writes only the words whose
+    count changed, so a micro-batch costs its own size rather than the whole
+    vocabulary (read the current table with `latest_values`).
+    """
+    if publish not in ("complete", "changes"):
+        raise ValueError("publish must be 'complete' or 'changes'")
     counts = explode_tokens(blocks, "body").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = (counts.writeStream.outputMode("complete")
+    writer = (counts.writeStream.outputMode("complete" if publish == "complete" else "update")
               .option("checkpointLocation", layout.checkpoint)
               .foreachBatch(_epoch_writer(layout.output)))
     return _run(writer, once)

@@ -85,3 +85,16 @@ def test_continuous_load_appends_each_line_once(spark, sf001, scratch):
     got = as_multiset(spark.read.parquet(f"{layout.output}/tables/loans").drop("epoch").collect())
     want = as_multiset(load_table(spark.read.parquet(src), tables["loans"], keep=("batch",)).collect())
     assert got == want
+
+
+def test_word_count_publishing_changes_only(spark, sf001, scratch):
+    src = os.path.join(sf001, "text_blocks.parquet")
+    arrivals = os.path.join(scratch, "arrivals")
+    split = _split_table(src, arrivals, 3, 1)
+    layout = S.StreamLayout.under(os.path.join(scratch, "job"))
+    S.running_word_count(S.read_stream(spark, arrivals, 1), layout, publish="changes")
+    _add_remaining(split, 1, 3)
+    S.running_word_count(S.read_stream(spark, arrivals, 1), layout, publish="changes")
+    got = as_multiset(S.latest_values(spark, layout.output, ["word"]).collect())
+    want = as_multiset(word_count(spark.read.parquet(src), "body").collect())
+    assert got == want
