@@ -21,6 +21,7 @@ def load(spark, lines):
 
 
 def test_loading_rule(spark):
+    # made-up export lines: CR endings, blanks, out-of-range and malformed integers, quoted commas
     lines = ["1,\t pear \r", "", "-2147483648,", "2," + "x" * 130, "1.5,a", "2147483648,a",
              '3,"a,b"', "4", "5,last", "+5,plus", "  ,blank", "\x01 7 \x00,ctl"]
     got = [tuple(r) for r in load_table(load(spark, lines), PAIR).collect()]
@@ -37,6 +38,7 @@ def test_export_prints_null_as_text(spark):
 
 @pytest.fixture(scope="module")
 def people(spark):
+    # made-up rows, including a literal percent sign, an empty name and a NULL row
     return spark.createDataFrame([(1, "apple"), (2, "Apple"), (3, "50%"), (4, ""), (None, None)],
                                  "id int, name string")
 

@@ -9,6 +9,7 @@ from tally.functions.text import delimiter_tokens, lines, tokens
 from tally.operators import words as W
 from tally.operators.ranking import rank_rows, top_k
 
+# Made-up text lines with double spaces, a tab, punctuation, case variants, an accent and a NULL.
 LINES = ["An apple  a day", "the Doctor\tand the doctor", "", '"Doctor of OF of, octor doctors',
          "Über island Island island.", None]
 
