@@ -159,6 +159,17 @@ def key_violations(spark: SparkSession, data_dir: str, target: str = "loans") ->
     return TB.key_violations(load_table(export_lines(spark, data_dir, 1), tables[target]), tables[target].key)
 
 
+def loan_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(loan_id, rows, variants): batch-1 loan ids whose accepted rows disagree.
+
+    Separates real conflicts (one key, other values) from repeated lines,
+    which `key_violations` reports together.
+    """
+    tables = catalog(spark, data_dir)
+    loans = tables["loans"]
+    return TB.key_conflicts(load_table(export_lines(spark, data_dir, 1), loans), loans.key)
+
+
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """(side, loan columns): batch-1 loans against batch-2 loans, repeats counted."""
     tables = catalog(spark, data_dir)
