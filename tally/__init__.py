@@ -10,6 +10,9 @@ Subpackages:
   operators, ranking, table reconciliation, sketches, user code).
 * `tally.plans`: complete jobs over the input tables, one function each.
 * `tally.streaming`: the streaming forms of the jobs.
+
+``python -m tally list`` and ``python -m tally run <job> <data_dir>`` run jobs
+from a shell.
 """
 
 import sys
