@@ -40,6 +40,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m tally")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

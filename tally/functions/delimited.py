@@ -47,6 +47,7 @@ def strict_int(text: Column | str) -> Column:
 
 
 def is_strict_int(text: Column | str) -> Column:
+    """True when `text` spells a 32-bit integer by the strict rule."""
     return strict_int(text).isNotNull()
 
 

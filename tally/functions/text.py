@@ -69,6 +69,7 @@ def lines(text: Column | str) -> Column:
 
 
 def first_char(word: Column | str) -> Column:
+    """The first code point of `word`."""
     return F.substring(word, 1, 1)
 
 

@@ -54,11 +54,13 @@ def parse_lines(log: DataFrame, line: str = "line", keep: tuple[str, ...] = ())
 
 
 def with_ip_bucket(lines: DataFrame, line: str = "line", out: str = "bucket") -> DataFrame:
+    """`lines` plus the address-range bucket of each line (column `out`)."""
     return lines.withColumn(out, ip_bucket(address_prefix(address(F.col(line)))))
 
 
 def with_month_bucket(lines: DataFrame, line: str = "line", out: str = "bucket",
                       on_error: str = "other") -> DataFrame:
+    """`lines` plus the written-month bucket of each line (column `out`)."""
     return lines.withColumn(out, month_bucket(field(F.col(line), 2), on_error=on_error))
 
 

@@ -9,6 +9,7 @@ import sys
 
 
 def main() -> None:
+    """Read stdin, write word<TAB>1 lines to stdout."""
     out = sys.stdout.buffer
     for line in sys.stdin.buffer:
         for word in line.split():

@@ -9,6 +9,7 @@ import sys
 
 
 def main() -> None:
+    """Read sorted word<TAB>count lines, write one total per word."""
     out = sys.stdout.buffer
     current = None
     total = 0

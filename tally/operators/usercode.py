@@ -139,6 +139,7 @@ def split_key_value(lines: DataFrame, line: str = "line", key: str = "key", valu
 
 
 def kv_lines(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """``key<TAB>value`` text lines (column `line`) for feeding a program."""
     return df.select(F.concat_ws("\t", F.col(key), F.col(value).cast("string")).alias("line"))
 
 

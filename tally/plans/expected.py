@@ -16,5 +16,6 @@ def expected_sql(name: str) -> str:
 
 
 def expected_sql_names() -> list[str]:
+    """Names of all shipped SQL statements."""
     return sorted(p.name[:-4] for p in resources.files(__package__).joinpath("sql").iterdir()
                   if p.name.endswith(".sql"))

@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `access_lines` table."""
     return read_table(spark, data_dir, "access_lines")
 
 

@@ -32,10 +32,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> dict[str, TableDef]:
+    """Tables declared by the `catalog_lines` table."""
     return catalog_tables(read_table(spark, data_dir, "catalog_lines"))
 
 
 def export_lines(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """The `load_lines` rows of one delivery (all deliveries if `batch` is None)."""
     lines = read_table(spark, data_dir, "load_lines")
     return lines if batch is None else lines.where(F.col("batch") == batch)
 

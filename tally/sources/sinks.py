@@ -108,6 +108,7 @@ def write_report(spark: SparkSession, path: str, report: dict) -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> dict:
+    """Read a report written by `write_report`."""
     rows = read_lines(spark, path).collect()
     return json.loads(rows[0]["value"]) if rows else {}
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of the Parquet table `name` under `data_dir`."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
