@@ -43,7 +43,11 @@ def candidate_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     """
     heads = entries.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     edges = entries.join(heads, "bucket").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    clusters = connected_components(edges)
+    # An id's buckets have at most as many heads as it has buckets.  Linking the id to its smallest head, and that
+    # head to the others, joins the same ids with far fewer links.
+    stars = edges.groupBy("a").agg(F.min("b").alias("low"), F.collect_set("b").alias("heads"))
+    among_heads = stars.select(F.col("low").alias("a"), F.explode("heads").alias("b")).where("a <> b").distinct()
+    clusters = connected_components(stars.select("a", F.col("low").alias("b")).union(among_heads))
     parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
     placed = clusters.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     return (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

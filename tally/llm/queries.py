@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import byte_pairs, decontamination, main_text, ngram_join, privacy, sharding, toxicity, vector_links
+from tally.llm import byte_pairs, decontamination, main_text, ngram_join, privacy, repeated_passages, sharding, toxicity, vector_links
 from tally.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -92,3 +92,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share four fifths of their five-word shingles: links and class of every document."""
     links = ngram_join.ngram_links(read_table(spark, data_dir, "documents"))
     return links.select(F.col("id").alias("doc_id"), "n_links", "class_id")
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many of them stand in repeated passages, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
