@@ -52,7 +52,13 @@ def _pack(values: np.ndarray, size: int) -> bytes:
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
 
+def _narrow(values: np.ndarray) -> bytes:
+    """Values from 0 up, in as few bytes each as the largest needs."""
+    return _pack(values, max(1, (int(values.max(initial=0)).bit_length() + 7) // 8))
+
+
 def _unpack(packed: bytes, size: int) -> np.ndarray:
+    """Undo `_pack`; the size follows from the number of values."""
     out = np.zeros((len(packed) // size, 8), np.uint8)
     out[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
     return out.view("<u8").ravel()
@@ -77,30 +83,48 @@ def _windows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Record
             for a, b in zip(bounds, bounds[1:]):
                 new = b - int(again[a:b].sum())
                 low = int(owner[a:b].min())
-                rows.append((int(shard[a]), low, _pack(hashes[a:new], 7), _pack(owner[a:b] - low, 4 if int(owner[a:b].max()) - low < 1 << 32 else 8), _pack(start[a:b], 4)))
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+                rows.append((int(shard[a]), int(b - a), low, _pack(hashes[a:new], 7), _narrow(owner[a:b] - low), _narrow(start[a:b])))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
-                                             names=["shard", "low", "hashes", "owners", "starts"])
+                                             names=["shard", "n", "low", "hashes", "owners", "starts"])
+
 
+def _opened(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(hashes, owners, starts) of packed rows."""
+    for row in rows.select(["n", "low", "hashes", "owners", "starts"]).to_pylist():
+        owner, start = (_unpack(row[c], len(row[c]) // row["n"]).astype(np.int64) for c in ("owners", "starts"))
+        yield _unpack(row["hashes"], 7), owner + row["low"], start
 
-def _settle(table: pa.Table) -> pa.Table:
-    """(id, starts) of the repeated windows of one shard."""
-    found, hashes, owners, starts = [], [], [], []
-    for row in table.select(["low", "hashes", "owners", "starts"]).to_pylist():
-        start = _unpack(row["starts"], 4).astype(np.int64)
-        owner = _unpack(row["owners"], len(row["owners"]) // len(start)).astype(np.int64) + row["low"]
-        mine = _unpack(row["hashes"], 7)
+
+def _settle(table: pa.Table, bits: int) -> pa.Table:
+    """The repeated windows of one shard, packed for each of 2**bits groups of documents."""
+    hashes, owners, starts, done = [], [], [], []
+    for mine, owner, start in _opened(table):
         hashes.append(mine)
         owners.append(owner[: len(mine)])
         starts.append(start[: len(mine)])
-        found.append((owner[len(mine) :], start[len(mine) :]))
-    hashes, owners, starts = map(np.concatenate, (hashes, owners, starts))
-    again = repeats(hashes, owners, starts)
-    owner = np.concatenate([owners[again], *[f[0] for f in found]])
-    start = np.concatenate([starts[again], *[f[1] for f in found]]).astype(np.int32)
-    order = np.lexsort((start, owner))
-    owner, start = owner[order], start[order]
-    heads = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
+        done.append((owner[len(mine) :], start[len(mine) :]))
+    again = repeats(*map(np.concatenate, (hashes, owners, starts)))
+    owner = np.concatenate([np.concatenate(owners)[again], *[d[0] for d in done]])
+    start = np.concatenate([np.concatenate(starts)[again], *[d[1] for d in done]])
+    group = (mix(owner.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    owner, start, group = owner[order], start[order], group[order]
+    bounds = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    rows = [(int(group[a]), int(b - a), int(owner[a:b].min()), b"", _narrow(owner[a:b] - owner[a:b].min()), _narrow(start[a:b]))
+            for a, b in zip(bounds, bounds[1:])]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.Table.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                                names=["documents", "n", "low", "hashes", "owners", "starts"])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """(id, first words of its repeated windows) for one group of documents."""
+    opened = list(_opened(table))
+    owner, start = (np.concatenate([o[k] for o in opened]) for k in (1, 2))
+    order = np.argsort(owner, kind="stable")
+    owner, start = owner[order], start[order].astype(np.int32)
+    heads = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
     bounds = np.append(heads, len(owner)).astype(np.int32)
     return pa.table({"id": pa.array(owner[heads]), "repeats": pa.Array.from_buffers(
         pa.binary(), len(heads), [None, pa.py_buffer(bounds * 4), pa.py_buffer(start)])})
@@ -120,7 +144,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keep = np.ones(b - a, bool)
                 if covered[i + r]:
                     change = np.zeros(b - a + 1, np.int64)
-                    start = np.frombuffer(b"".join(covered[i + r]), np.int32)
+                    start = np.frombuffer(covered[i + r], np.int32)
                     np.add.at(change, start, 1)
                     np.add.at(change, start + WINDOW, -1)
                     keep = np.cumsum(change[:-1]) == 0
@@ -145,7 +169,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(31, max(4, (size // SHARD_BYTES).bit_length()))
-    packed = rows.where("id is not null").mapInArrow(partial(_windows, bits=bits), "shard long, low long, hashes binary, owners binary, starts binary")
-    found = packed.groupBy("shard").applyInArrow(_settle, "id long, repeats binary")
-    by_document = found.groupBy("id").agg(F.collect_list("repeats").alias("repeats"))
+    packed = rows.where("id is not null").mapInArrow(partial(_windows, bits=bits), "shard long, n long, low long, hashes binary, owners binary, starts binary")
+    packing = "n long, low long, hashes binary, owners binary, starts binary"
+
+    def settle(table: pa.Table) -> pa.Table:
+        return _settle(table, bits)
+
+    found = packed.groupBy("shard").applyInArrow(settle, f"documents long, {packing}")
+    by_document = found.groupBy("documents").applyInArrow(_by_document, "id long, repeats binary")
     return rows.join(by_document, "id", "left").mapInArrow(_cut, "id long, text string, n_words long, n_removed long")
