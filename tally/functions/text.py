@@ -73,13 +73,15 @@ def first_char(word: Column | str) -> Column:
     return F.substring(word, 1, 1)
 
 
-def full_match(word: Column | str, pattern: str) -> Column:
+def full_match(word: Column | str, pattern: Column | str) -> Column:
     """True when `pattern` matches the whole of `word`.
 
     Java regex in UNIX_LINES mode, so '.' matches every character but LF, as
     in most regex engines (Java alone also stops at U+0085, U+2028, U+2029).
     """
     word = F.col(word) if isinstance(word, str) else word
+    if isinstance(pattern, Column):
+        return F.rlike(word, F.concat(F.lit("(?d)\\A(?:"), pattern, F.lit(")\\z")))
     return word.rlike(f"(?d)\\A(?:{pattern})\\z")
 
 

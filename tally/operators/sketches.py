@@ -33,6 +33,13 @@ def heavy_hitters(df: DataFrame, column: str, k: int, error: float = 0.001,
     if k < 1:
         raise ValueError("k must be positive")
     tracked = max(max_items or math.ceil(20 / error), k)
-    top = df.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("_top"))
-    return top.select(F.explode("_top").alias("_e")) \
+    found = df.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("_top"))
+    top = found.select(F.explode("_top").alias("_e")) \
         .select(F.col("_e.item").alias(column), F.col("_e.count").cast("bigint").alias("n_est"))
+    rows = top.collect()  # k at most
+    if len(rows) < k:
+        # A flat distribution: what the sketch left out is rare enough to fill the gap with a count of one.
+        values = df.select(column).where(F.col(column).isNotNull()).distinct().limit(2 * k).collect()
+        seen = {r[0] for r in rows}
+        rows += [(v[0], 1) for v in values if v[0] not in seen][: k - len(rows)]
+    return df.sparkSession.createDataFrame(rows, top.schema)

@@ -13,8 +13,7 @@
   values never has to fit in memory at once; the pre-fold keeps a hot key
   from dominating one task.
 
-All three exchange data with Python in Arrow batches (`mapInArrow`,
-`mapInPandas`), never row by row through pickled objects.
+All three exchange data with Python in Arrow batches (`mapInArrow`), never row by row through pickled objects.
 """
 
 from __future__ import annotations
@@ -23,13 +22,14 @@ import os
 import subprocess
 import threading
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 PROGRAM_DIR = os.path.join(os.path.dirname(__file__), "programs")
 
@@ -144,7 +144,7 @@ def kv_lines(df: DataFrame, key: str = "key", value: str = "value") -> DataFrame
 
 
 def pipe_map_reduce(lines: DataFrame, column: str, map_command: list[str], reduce_command: list[str],
-                    files: Iterable[str] = (), combine: bool = True) -> DataFrame:
+                    files: Iterable[str] = (), combine: bool = False) -> DataFrame:
     """(key, value) from a streaming-style map program and reduce program.
 
     The map program's ``key<TAB>value`` output is grouped and sorted by key
@@ -167,38 +167,48 @@ def flat_map_rows(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str
 
     `row` is a dict of the input columns; `fn` yields tuples matching `schema`.
     """
-    out_columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
+    out = _arrow_schema(df.sparkSession, schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows: list[tuple] = []
-            for record in pdf.to_dict("records"):
-                rows.extend(fn(record, **params))
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=out_columns)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _row_batches((row for record in batch.to_pylist() for row in fn(record, **params)), out)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
-def _key_runs(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    """(key, values) pieces of key-sorted batches, in order; values are numpy arrays."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["key"].to_numpy()
-        values = pdf["value"].to_numpy()
-        change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts = np.concatenate([[0], change])
-        ends = np.concatenate([change, [len(keys)]])
-        for s, e in zip(starts.tolist(), ends.tolist()):
-            yield keys[s], values[s:e]
+def _arrow_schema(spark: SparkSession, schema: str) -> pa.Schema:
+    return to_arrow_schema(spark.createDataFrame([], schema).schema)
+
 
+def _row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of bounded size, made while the rows arrive."""
+    rows = iter(rows)
+    while part := list(islice(rows, _OUTPUT_BATCH)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*part), schema.types)], schema=schema)
 
-def _fold_sorted(fn: Callable, columns: list[str]) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _key_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """(key, values) pieces of key-sorted batches, in order; values are numpy arrays, of objects if some are NULL."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, values = batch.column(0), batch.column(1)
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+        bounds = [0, *(np.flatnonzero(codes[1:] != codes[:-1]) + 1).tolist(), len(codes)]
+        for s, e in zip(bounds, bounds[1:]):
+            part = values.slice(s, e - s)
+            if part.null_count:
+                chunk = np.empty(len(part), dtype=object)
+                chunk[:] = part.to_pylist()
+            else:
+                chunk = part.to_numpy(zero_copy_only=False)
+            yield keys[s].as_py(), chunk
+
+
+def _fold_sorted(fn: Callable, schema: pa.Schema) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         pieces = _key_runs(batches)
         pending = next(pieces, None)
-        out: list[tuple] = []
         while pending is not None:
             key, first = pending
             following: list = [None]
@@ -212,37 +222,28 @@ def _fold_sorted(fn: Callable, columns: list[str]) -> Callable:
                     yield chunk
 
             chunks = values()
-            out.extend(fn(key, chunks))
+            yield from fn(key, chunks)
             for _ in chunks:
                 pass
             pending = following[0]
-            if len(out) >= _OUTPUT_BATCH:
-                yield pd.DataFrame.from_records(out, columns=columns)
-                out = []
-        if out:
-            yield pd.DataFrame.from_records(out, columns=columns)
-    return run
+
+    return lambda batches: _row_batches(rows(batches), schema)
 
 
-# Combiners that fold a batch per key in one vectorized pandas call.
+# Combiners that fold a batch per key in one vectorized call.
 VECTOR_COMBINERS = ("sum", "min", "max")
 
 
-def _fold_batches(combine: Callable | str) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
+def _fold_batches(combine: Callable | str, schema: pa.Schema) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
             if isinstance(combine, str):
-                folded = pdf.groupby("key", sort=False, dropna=False)["value"].agg(combine)
-                yield folded.reset_index()
+                folded = table.group_by("key").aggregate([("value", combine)]).select(["key", f"value_{combine}"])
+                yield from folded.rename_columns(["key", "value"]).cast(schema).to_batches()
                 continue
-            pdf = pdf.sort_values("key", kind="stable")
-            rows: list[tuple] = []
-            for key, values in _key_runs(iter([pdf])):
-                rows.extend(combine(key, iter([values])))
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=["key", "value"])
+            ordered = table.sort_by("key").combine_chunks().to_batches()
+            yield from _row_batches((row for key, values in _key_runs(ordered) for row in combine(key, iter([values]))), schema)
     return run
 
 
@@ -260,7 +261,6 @@ def reduce_groups(df: DataFrame, key: str, value: str, fn: Callable[..., Iterabl
         raise ValueError(f"combine must be a function or one of {VECTOR_COMBINERS}")
     data = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
     if combine is not None:
-        data = data.mapInPandas(_fold_batches(combine), data.schema)
+        data = data.mapInArrow(_fold_batches(combine, to_arrow_schema(data.schema)), data.schema)
     ordered = data.repartition("key").sortWithinPartitions("key")
-    out_columns = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
-    return ordered.mapInPandas(_fold_sorted(fn, out_columns), schema)
+    return ordered.mapInArrow(_fold_sorted(fn, _arrow_schema(df.sparkSession, schema)), schema)

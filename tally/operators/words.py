@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tally.functions.text import (delimiter_tokens, first_char, full_match,
                                   non_blank_characters, tokens)
-from tally.sources.tables import broadcast_if_small
 
 # First-character buckets of a word: 0 'a'/'A', 1 'e'/'E', 2 'i'/'I', 3 'o'/'O',
 # 4 'u'/'U'; everything else (consonants, digits, quotes, accented vowels) is 5.
@@ -132,16 +131,13 @@ def initial_counters(counts: DataFrame, word: str = "word") -> DataFrame:
     return counters_as_rows(counts.agg(*initial_counter_columns(word)))
 
 
-# Stop lists larger than this are joined by shuffle instead of being broadcast.
-STOP_LIST_BROADCAST_ROWS = 1_000_000
 
 
-def stop_keys(stop_words: DataFrame, stop_word: str = "stop_word",
-              broadcast_rows: int = STOP_LIST_BROADCAST_ROWS) -> DataFrame:
-    """Distinct lower-case stop words (column `_stop`), broadcast when checked small."""
+def stop_keys(stop_words: DataFrame, stop_word: str = "stop_word") -> DataFrame:
+    """Distinct lower-case stop words (column `_stop`)."""
     stops = stop_words.select(F.lower(F.col(stop_word)).alias("_stop")) \
         .where(F.col("_stop").isNotNull()).distinct()
-    return broadcast_if_small(stops, broadcast_rows)
+    return stops
 
 
 def exclude_stop_words(words: DataFrame, stop_words: DataFrame, word: str = "word",

@@ -95,8 +95,11 @@ def host_month_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _approx_distinct(column: str, lg_k: int):
-    """DataSketches HLL estimate (relative standard error about 1.04 / 2**(lg_k/2))."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+    """DataSketches HLL estimate (relative standard error about 1.04 / 2**(lg_k/2)).
+
+    The sketch skips empty strings, so every value gets a prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(column)), lg_k)).cast("double")
 
 
 def approx_distinct_ips_per_bucket(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

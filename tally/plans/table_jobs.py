@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tally.functions.predicates import filter_contains, filter_rows
 from tally.operators import tables as TB
 from tally.session import new_job_dir
-from tally.sources.catalog import TableDef, catalog_tables, lookup_table, parse_catalog, register_tables
+from tally.sources.catalog import TableDef, catalog_tables, parse_catalog, register_tables
 from tally.sources.delimited import classify_lines, load_table
 from tally.sources.sinks import export_rows, read_lines, run_writes, write_report
 from tally.sources.tables import read_table, scan_with_position
@@ -56,17 +56,16 @@ def loaded(spark: SparkSession, data_dir: str, target: str, batch: int | None =
 
 # ---------------------------------------------------------------- catalog and loading
 
-def catalog_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_register_job(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """(table_name, position, column_name, col_type, primary_key) for every declared column.
 
-    Also registers every declared table (loaded from the first delivery) as a
-    view under its name with its declared schema.
+    Also makes every declared table queryable by name: the one that a load
+    stored under `stored`, or an empty table of the declared schema.
     """
     tables = catalog(spark, data_dir)
-    lines = export_lines(spark, data_dir, 1)
-    register_tables(spark, {name: load_table(lines, t) for name, t in tables.items()})
-    for name in tables:
-        lookup_table(spark, tables, name)
+    register_tables(spark, {
+        name: spark.createDataFrame([], t.schema) if stored is None else spark.read.schema(t.schema).parquet(f"{stored}/{name}")
+        for name, t in tables.items()})
     return parse_catalog(read_table(spark, data_dir, "catalog_lines"))
 
 

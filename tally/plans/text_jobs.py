@@ -20,14 +20,11 @@ from tally.operators.ranking import rank_rows, top_k
 from tally.operators.sketches import heavy_hitters
 from tally.session import new_job_dir
 from tally.sources.sinks import read_buckets, read_kv, write_buckets, write_report, write_sorted_kv
-from tally.sources.tables import bounded_rows, read_table, spread
+from tally.sources.tables import read_table, spread
 from tally.sources.text import body_lines
 
 log = logging.getLogger(__name__)
 
-# Saved searches are configuration: a plan is built from them on the driver.
-MAX_SAVED_SEARCHES = 1_000
-
 
 def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text blocks, spread over the cores when the table arrives in too few partitions."""
@@ -153,44 +150,32 @@ def repeated_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, word, n) for every saved term and pattern search, in one pass.
 
-    Requests sharing a delimiter set share one tokenization: each body is cut
-    once per distinct set, every token is tested (in generated code, outside
-    any lambda) against the requests of its set, and all matches meet in a
-    single aggregation.  NULL delimiters mean whitespace for term searches
-    and a single space for pattern searches.
+    Words are counted once per delimiter set.  Terms then join on the word, and
+    patterns are tested on each distinct word of their set.  NULL delimiters
+    mean whitespace for term searches and a single space for pattern searches.
     """
-    requests = bounded_rows(read_table(spark, data_dir, "search_requests")
-                            .select("request_id", "kind", "pattern", "delimiters"),
-                            MAX_SAVED_SEARCHES, "search_requests")
-    if not requests:
+    kind = F.col("kind")
+    known = F.when(kind.isin("term", "regex"), kind).otherwise(
+        F.raise_error(F.concat(F.lit("unknown search kind in request "), F.col("request_id").cast("string"))))
+    requests = read_table(spark, data_dir, "search_requests").select(
+        "request_id", known.alias("kind"), "pattern",
+        F.when(F.col("delimiters").isNull() & (kind == "regex"), " ").otherwise(F.col("delimiters")).alias("delimiters"))
+    # Delimiters shape the plan, so the distinct sets are needed here; the requests themselves are not.
+    sets = [r["delimiters"] for r in requests.select("delimiters").distinct().orderBy("delimiters").collect()]
+    if not sets:
         return spark.createDataFrame([], "request_id bigint, word string, n bigint")
-    by_set: dict[str | None, list] = {}
-    for r in requests:
-        if r["kind"] not in ("term", "regex"):
-            raise ValueError(f"unknown search kind {r['kind']!r} in request {r['request_id']}")
-        delims = r["delimiters"]
-        if delims is None:
-            delims = None if r["kind"] == "term" else " "
-        by_set.setdefault(delims, []).append(r)
     body = F.col("body")
-    word = F.col("word")
-    sets = []
-    matched = None
-    for i, (delims, reqs) in enumerate(by_set.items()):
-        arr = tokens(body) if delims is None else delimiter_tokens(body, delims)
-        sets.append(F.struct(F.lit(i).alias("set_id"), arr.alias("words")))
-        checks = []
-        for r in reqs:
-            ok = (word == F.lit(r["pattern"])) if r["kind"] == "term" else full_match(word, r["pattern"])
-            checks.append(F.when(ok, F.lit(r["request_id"]).cast("bigint")))
-        ids = F.array_compact(F.array(*checks))
-        in_set = F.col("set_id") == i
-        matched = F.when(in_set, ids) if matched is None else matched.when(in_set, ids)
-    per_set = blocks(spark, data_dir).select(F.explode(F.array(*sets)).alias("s")) \
-        .select(F.col("s.set_id").alias("set_id"), F.explode("s.words").alias("word"))
-    hits = per_set.select("word", F.explode(matched).alias("request_id"))
-    return hits.groupBy("request_id", "word").agg(F.count(F.lit(1)).alias("n")) \
-        .select("request_id", "word", "n")
+    cut = [F.struct(F.lit(i).alias("set_id"), (tokens(body) if d is None else delimiter_tokens(body, d)).alias("words"))
+           for i, d in enumerate(sets)]
+    counts = blocks(spark, data_dir).select(F.explode(F.array(*cut)).alias("s")) \
+        .select(F.col("s.set_id").alias("set_id"), F.explode("s.words").alias("word")) \
+        .groupBy("set_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    numbered = spark.createDataFrame(list(enumerate(sets)), "set_id int, delimiters string")
+    asked = requests.join(numbered, requests["delimiters"].eqNullSafe(numbered["delimiters"])) \
+        .select(F.col("request_id").cast("bigint").alias("request_id"), "kind", "pattern", "set_id")
+    terms = counts.join(asked.where("kind = 'term'").withColumnRenamed("pattern", "word"), ["set_id", "word"])
+    patterns = counts.join(asked.where("kind = 'regex'"), "set_id").where(full_match("word", F.col("pattern")))
+    return terms.select("request_id", "word", "n").union(patterns.select("request_id", "word", "n"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:

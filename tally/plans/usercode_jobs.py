@@ -77,7 +77,7 @@ def external_program_word_count_job(spark: SparkSession, data_dir: str, out_dir:
     lines = body_lines(blocks(spark, data_dir), "body", ())
     counts = U.pipe_map_reduce(lines, "line", [_python(), "word_count_map.py"],
                                [_python(), "word_count_reduce.py"],
-                               [U.WORD_COUNT_MAP, U.WORD_COUNT_REDUCE])
+                               [U.WORD_COUNT_MAP, U.WORD_COUNT_REDUCE], combine=True)
     # Kept for the sort: its sampling pass would otherwise run the programs a second time.
     counts = counts.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("n")) \
         .persist(StorageLevel.MEMORY_AND_DISK)

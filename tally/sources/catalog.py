@@ -4,25 +4,23 @@ A catalog line reads ``name (column type [pk], column type [pk], ...)`` with
 types ``int`` or ``string`` in any case.  Parsing runs as a Spark job over the
 catalog text, so malformed lines fail the job with the offending line in the
 message.  The parsed catalog is a small metadata table; `catalog_tables`
-brings it to the driver (with a hard row cap) because schemas must be known
+brings it to the driver because schemas must be known
 when plans are built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.sources.tables import bounded_rows
 
 # Declared type names and the Spark types they load as.
 TYPES = {"int": T.IntegerType(), "string": T.StringType()}
 
-MAX_CATALOG_COLUMNS = 100_000
-
 
 @dataclass(frozen=True)
 class ColumnDef:
@@ -77,7 +75,7 @@ def declared_columns(catalog_lines: DataFrame, line_no: str = "line_no", line: s
         .otherwise(_fail("malformed column declaration", F.col("line"))).alias("column_name"),
         F.when(col_type.isin(list(TYPES)), col_type)
         .otherwise(_fail("unknown column type", F.col("line"))).alias("col_type"),
-        F.when(n_parts == 2, F.lit(False)).when(F.lower(note) == "pk", F.lit(True))
+        F.when(n_parts == 2, F.lit(False)).when(note == "pk", F.lit(True))
         .otherwise(_fail("unknown column annotation", F.col("line"))).alias("primary_key"),
     )
 
@@ -103,7 +101,7 @@ def catalog_tables(catalog_lines: DataFrame) -> dict[str, TableDef]:
     The declarations are few, so the "later line wins" rule is applied here
     rather than with a shuffle.
     """
-    rows = bounded_rows(declared_columns(catalog_lines), MAX_CATALOG_COLUMNS, "the catalog")
+    rows = declared_columns(catalog_lines).collect()
     latest: dict[str, int] = {}
     for r in rows:
         latest[r["table_name"]] = max(latest.get(r["table_name"], r["line_no"]), r["line_no"])
@@ -122,10 +120,20 @@ def catalog_tables(catalog_lines: DataFrame) -> dict[str, TableDef]:
     return tables
 
 
+def view_name(name: str, names: Iterable[str]) -> str:
+    """The view that holds table `name` among `names`.
+
+    Spark's views ignore case, so of names that differ only in case all but
+    the first in order get a suffix.
+    """
+    alike = sorted(n for n in names if n.lower() == name.lower())
+    return name if name == alike[0] else f"{name}__{alike.index(name)}"
+
+
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Make each table queryable by name (a temp view); a name reused replaces the binding."""
+    """Make each table queryable by name (see `view_name`); a name reused replaces the binding."""
     for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+        df.createOrReplaceTempView(view_name(name, tables))
 
 
 def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:
@@ -137,4 +145,4 @@ def lookup_table(spark: SparkSession, catalog: dict[str, TableDef], name: str) -
     """The registered table `name`; unknown names fail."""
     if name not in catalog:
         raise KeyError(f"no table named {name!r} in the catalog")
-    return spark.table(name)
+    return spark.table(view_name(name, catalog))

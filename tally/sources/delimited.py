@@ -30,15 +30,23 @@ def _int_fields_bad(fields: Column, table: TableDef) -> Column:
     bad = F.lit(False)
     for i, c in enumerate(table.columns):
         if c.type == "int":
-            bad = bad | strict_int(trim_low(F.get(fields, i))).isNull()
+            bad = bad | strict_int(F.get(fields, i)).isNull()
     return bad
 
 
-def line_reason(line: Column, table: TableDef) -> Column:
+def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add `_fields`, the trimmed fields of every line.
+
+    The one-element explode keeps Spark from repeating the split in every
+    expression that uses a field.
+    """
+    fields = F.transform(split_fields(remove_cr(F.col(line))), trim_low)
+    return lines.select("*", F.explode(F.array(fields)).alias("_fields"))
+
+
+def line_reason(line: Column, fields: Column, table: TableDef) -> Column:
     """Why a line of `table` is not loaded: 'blank', 'field_count', 'bad_int', or NULL."""
-    text = remove_cr(line)
-    fields = split_fields(text)
-    return (F.when(text == "", F.lit("blank"))
+    return (F.when(remove_cr(line) == "", F.lit("blank"))
             .when(F.size(fields) != len(table.columns), F.lit("field_count"))
             .when(_int_fields_bad(fields, table), F.lit("bad_int")))
 
@@ -49,19 +57,18 @@ def classify_lines(lines: DataFrame, tables: dict[str, TableDef], target: str =
     reason = None
     for name, table in tables.items():
         cond = F.col(target) == name
-        r = line_reason(F.col(line), table)
+        r = line_reason(F.col(line), F.col("_fields"), table)
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)
     unknown = F.lit("unknown_target")
     reason = unknown if reason is None else reason.otherwise(unknown)
-    return lines.withColumn("reason", reason)
+    return split_lines(lines, line).withColumn("reason", reason).drop("_fields")
 
 
-def typed_fields(line: Column, table: TableDef, max_len: int = MAX_STRING_LENGTH) -> list[Column]:
+def typed_fields(fields: Column, table: TableDef, max_len: int = MAX_STRING_LENGTH) -> list[Column]:
     """The typed columns of an accepted line, in catalog order."""
-    fields = split_fields(remove_cr(line))
     out = []
     for i, c in enumerate(table.columns):
-        value = trim_low(F.get(fields, i))
+        value = F.get(fields, i)
         value = strict_int(value) if c.type == "int" else cut(value, max_len)
         out.append(value.alias(c.name))
     return out
@@ -82,13 +89,14 @@ def load_table(lines: DataFrame, table: TableDef, target: str | None = "target",
         raise ValueError("on_error must be 'reject' or 'raise'")
     if target is not None:
         lines = lines.where(F.col(target) == table.name)
-    reason = line_reason(F.col(line), table)
+    lines = split_lines(lines, line)
+    reason = line_reason(F.col(line), F.col("_fields"), table)
     if on_error == "raise":
         bad = reason.isNotNull() & (reason != "blank")
         lines = lines.where(F.when(bad, F.raise_error(F.concat(F.lit("malformed line: "), F.col(line))))
                             .otherwise(F.lit(True)))
     accepted = lines.where(reason.isNull())
-    return accepted.select(*keep, *typed_fields(F.col(line), table, max_len))
+    return accepted.select(*keep, *typed_fields(F.col("_fields"), table, max_len))
 
 
 def read_delimited_files(spark: SparkSession, path: str, table: TableDef,
@@ -101,8 +109,9 @@ def read_delimited_files(spark: SparkSession, path: str, table: TableDef,
     """
     lines = spark.read.option("lineSep", "\n").text(path) \
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    reason = line_reason(F.col("line"), table)
-    accepted = lines.where(reason.isNull()).select(*typed_fields(F.col("line"), table, max_len))
+    lines = split_lines(lines)
+    reason = line_reason(F.col("line"), F.col("_fields"), table)
+    accepted = lines.where(reason.isNull()).select(*typed_fields(F.col("_fields"), table, max_len))
     rejected = lines.select("file", "line", reason.alias("reason")) \
         .where(F.col("reason").isNotNull() & (F.col("reason") != "blank"))
     return accepted, rejected

@@ -27,28 +27,6 @@ def scan_with_position(spark: SparkSession, path: str) -> DataFrame:
                          F.col("_metadata.row_index").alias("row_index"))
 
 
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small side table to the driver, refusing one over `max_rows`.
-
-    Only for tables whose rows configure a plan (a catalog, a list of saved
-    searches), never for data that grows with the corpus.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} holds more than {max_rows} rows; it is meant to be a small side table")
-    return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast only after checking it holds at most `max_rows` rows.
-
-    Larger tables are returned unmarked, so Spark falls back to a shuffled
-    join (and adaptive execution may still broadcast them from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input that arrives in fewer partitions than the cluster has cores.
 

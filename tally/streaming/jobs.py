@@ -158,7 +158,7 @@ def continuous_load(lines: DataFrame, tables: dict[str, TableDef], layout: Strea
         writes = [lambda t=table: load_table(batch, t, keep=("batch",)).write.mode("overwrite")
                   .parquet(f"{layout.output}/tables/{t.name}/epoch={epoch_id}")
                   for table in tables.values()]
-        writes.append(lambda: classify_lines(batch, tables).where(F.col("reason").isNotNull())
+        writes.append(lambda: classify_lines(batch, tables).where(F.col("reason") != "blank")
                       .select("file_name", "line_no", "line", "reason")
                       .write.mode("overwrite").parquet(f"{layout.output}/rejects/epoch={epoch_id}"))
         try:
