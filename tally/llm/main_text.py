@@ -40,7 +40,7 @@ BY_NAME = re.compile(
     r"recommend\w*|newsletter|subscri\w*|signup|login|search|pagination|pager|toolbar|copyright|legal|disclaimer)(?:$|[\s_-])"
     r"|(?:^|\s)(?:site|page|top|global)?[_-]?header(?:$|\s)", re.I)
 NAMED = -9.0
-SMOOTH, SAME_PARENT = 0.6, 0.4
+SMOOTH, SAME_PARENT = 0.3, 0.15
 _SPACE = re.compile(r"\s+")
 
 
