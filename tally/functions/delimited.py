@@ -46,11 +46,6 @@ def strict_int(text: Column | str) -> Column:
     return F.when(text.rlike(INT_SHAPE), text.try_cast("int"))
 
 
-def is_strict_int(text: Column | str) -> Column:
-    """True when `text` spells a 32-bit integer by the strict rule."""
-    return strict_int(text).isNotNull()
-
-
 def cut(text: Column | str, max_len: int = MAX_STRING_LENGTH) -> Column:
     """Keep the first `max_len` characters."""
     return F.substring(_col(text), 1, max_len)

@@ -95,12 +95,3 @@ def check_lines(log: DataFrame, line: str = "line", line_id: str = "line_id") ->
     text = strip_trailing_cr(F.col(line))
     checked = log.select(F.col(line_id).alias("line_id"), text.alias("line"))
     return checked.withColumn("problem", line_problem(F.col("line")))
-
-
-def malformed_lines(log: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
-    """(line_id, line, problem) for each distinct line id whose line is not well formed.
-
-    Rows sharing a line id are identical, so the shape check runs before the
-    de-duplication and only quarantined rows are shuffled.
-    """
-    return check_lines(log, line, line_id).where(F.col("problem").isNotNull()).dropDuplicates(["line_id"])

@@ -53,15 +53,3 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> Dat
         raise ValueError("k must be >= 0")
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Ascending UTF-8 byte order of `key` (range-partitioned total sort)."""
-    return df.orderBy(F.asc(key))
-
-
-def sort_descending(counts: DataFrame, by: str = "n", key: str = "word") -> DataFrame:
-    """Highest first: by count with ties by key ascending, or by the key itself descending."""
-    if by == key:
-        return counts.orderBy(F.desc(key))
-    return counts.orderBy(F.desc(by), F.asc(key))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.logs import (address, address_prefix, delay_band, field, ip_bucket, month_bucket,
@@ -35,7 +35,7 @@ def _text():
 
 def parsed_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line id: line, ip, ts_text, user_name, ip_prefix, month."""
-    rows = access_log(spark, data_dir).select("line_id", "line").dropDuplicates(["line_id"])
+    rows = access_log(spark, data_dir).select("line_id", "line").distinct()
     return L.parse_lines(rows, keep=("line_id",))
 
 
@@ -134,6 +134,30 @@ def arrival_delay_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.groupBy("source_host", "band").agg(F.count_distinct("line_id").alias("lines"))
 
 
+def user_session_job(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """(user_name, started_at, ended_at, entries, addresses): visits, which end after `gap_minutes` without an entry.
+
+    Entries in one slot of that length always belong to one visit.  So they are
+    summed per slot first, and the ordered pass over a user sees one row per
+    slot, however many entries the user has.
+    """
+    text, gap = _text(), 60 * gap_minutes
+    entries = access_log(spark, data_dir).select(
+        "line_id", field(text, 3).alias("user_name"), written_instant(field(text, 2)).alias("at"), address(text).alias("ip")) \
+        .where("user_name <> '' and at is not null").distinct()
+    slot = F.floor(F.unix_seconds("at") / gap).alias("slot")
+    parts = entries.groupBy("user_name", slot, "ip").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("entries"))
+    slots = parts.groupBy("user_name", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy("user_name").orderBy("slot")
+    pause = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(by_time))
+    visits = slots.withColumn("opens", F.when(pause.isNull() | (pause > gap), F.col("slot"))) \
+        .select("user_name", "slot", F.last("opens", ignorenulls=True).over(by_time).alias("visit"))
+    return parts.join(visits, ["user_name", "slot"]).groupBy("user_name", "visit").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("entries").alias("entries"),
+        F.count_distinct("ip").alias("addresses")).drop("visit")
+
+
 # ---------------------------------------------------------------- jobs writing outputs
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -179,7 +203,7 @@ def malformed_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     ``status=quarantine`` with the first failing shape check.
     """
     out = _out(spark, out_dir, "log_quarantine")
-    checked = L.check_lines(access_log(spark, data_dir)).dropDuplicates(["line_id"])
+    checked = L.check_lines(access_log(spark, data_dir)).distinct()
     status = F.when(F.col("problem").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status") \
         .parquet(f"{out}/output")

@@ -23,38 +23,38 @@ def _layout(spark: SparkSession, out_dir: str | None, name: str) -> S.StreamLayo
 
 
 def streaming_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             files_per_batch: int = 1) -> DataFrame:
+                             bytes_per_batch: int | None = None) -> DataFrame:
     """(word, n): running word count over text blocks as they arrive."""
     layout = _layout(spark, out_dir, "streaming_word_count")
-    blocks = S.read_stream(spark, table_path(data_dir, "text_blocks"), files_per_batch)
+    blocks = S.read_stream(spark, table_path(data_dir, "text_blocks"), bytes_per_batch=bytes_per_batch)
     S.running_word_count(blocks, layout)
     return S.latest_epoch(spark, layout.output)
 
 
 def streaming_ip_bucket_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               files_per_batch: int = 1) -> DataFrame:
+                               bytes_per_batch: int | None = None) -> DataFrame:
     """(bucket, lines): running distinct line ids per address bucket."""
     layout = _layout(spark, out_dir, "streaming_ip_bucket_counts")
-    log = S.read_stream(spark, table_path(data_dir, "access_lines"), files_per_batch)
+    log = S.read_stream(spark, table_path(data_dir, "access_lines"), bytes_per_batch=bytes_per_batch)
     S.running_ip_bucket_counts(log, layout)
     return S.latest_epoch(spark, layout.output).select(F.col("bucket").cast("int"), "lines")
 
 
 def streaming_month_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
+                              bytes_per_batch: int | None = None) -> DataFrame:
     """(bucket, line): new distinct log lines appended to their month folders."""
     layout = _layout(spark, out_dir, "streaming_month_split")
-    log = S.read_stream(spark, table_path(data_dir, "access_lines"), files_per_batch)
+    log = S.read_stream(spark, table_path(data_dir, "access_lines"), bytes_per_batch=bytes_per_batch)
     S.route_new_lines_by_month(log, layout)
     return read_buckets(spark, layout.output)
 
 
 def streaming_bulk_load_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            bytes_per_batch: int | None = None) -> DataFrame:
     """(batch, loan columns): loans appended continuously from arriving export lines."""
     layout = _layout(spark, out_dir, "streaming_bulk_load")
     tables = catalog_tables(read_table(spark, data_dir, "catalog_lines"))
-    lines = S.read_stream(spark, table_path(data_dir, "load_lines"), files_per_batch)
+    lines = S.read_stream(spark, table_path(data_dir, "load_lines"), bytes_per_batch=bytes_per_batch)
     S.continuous_load(lines, tables, layout)
     loans = tables["loans"]
     return spark.read.parquet(f"{layout.output}/tables/loans").select("batch", *loans.column_names)

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.predicates import filter_contains, filter_rows
@@ -79,25 +78,20 @@ def delimited_bulk_load_job(spark: SparkSession, data_dir: str, batch: int = 1,
     """
     out = _out(spark, out_dir, "bulk_load")
     tables = catalog(spark, data_dir)
-    classified = classify_lines(export_lines(spark, data_dir, batch), tables) \
-        .select("target", "file_name", "line_no", "line", "reason") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = classified.where(F.col("reason").isNull())
+    # Every output scans the lines itself: a table's scan then reads only the lines of its target.
+    lines = export_lines(spark, data_dir, batch)
+    classified = classify_lines(lines, tables)
     rejected = classified.where(F.col("reason").isNotNull() & (F.col("reason") != "blank")) \
         .select("file_name", "line_no", "line", "reason")
     summary = classified.groupBy("file_name").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count_if(F.col("reason") == "blank").alias("skipped"),
         F.count_if(F.col("reason").isNotNull() & (F.col("reason") != "blank")).alias("rejected"))
-    writes = [lambda t=table: load_table(accepted, t).write.mode("errorifexists").parquet(f"{out}/tables/{t.name}")
+    writes = [lambda t=table: load_table(lines, t).write.mode("errorifexists").parquet(f"{out}/tables/{t.name}")
               for table in tables.values()]
     writes.append(lambda: rejected.write.mode("errorifexists").parquet(f"{out}/rejects"))
     writes.append(lambda: summary.write.mode("errorifexists").json(f"{out}/report"))
-    try:
-        classified.count()
-        run_writes(writes)
-    finally:
-        classified.unpersist()
+    run_writes(writes)
     return spark.read.schema(tables[returned].schema).parquet(f"{out}/tables/{returned}")
 
 
@@ -198,7 +192,23 @@ def unmatched_removals(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = k if keys is None else keys.unionByName(k)
     requests = read_table(spark, data_dir, "removals").select("removal_id", "target", "key_value")
     cond = (F.col("target") == F.col("_target")) & (F.col("key_value") == F.col("_key"))
-    return requests.join(keys.distinct(), cond, "left_anti")
+    # Requests are few: of all keys, only those that a request names go on to the second join.
+    named = keys.join(requests.select("target", "key_value"), cond, "left_semi").distinct()
+    return requests.join(named, cond, "left_anti")
+
+
+def dangling_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(loan_id, member_id, copy_id, no_member, no_copy): batch-1 loans naming a member or copy that was not loaded.
+
+    The missing ids are found first, from distinct ids, so a member with very
+    many loans does not crowd a task.
+    """
+    tables = catalog(spark, data_dir)
+    loans, members, copies = (loaded(spark, data_dir, t, 1, tables=tables) for t in ("loans", "members", "copies"))
+    no_member = loans.select("member_id").distinct().join(members, "member_id", "left_anti").withColumn("no_member", F.lit(True))
+    no_copy = loans.select("copy_id").distinct().join(copies, "copy_id", "left_anti").withColumn("no_copy", F.lit(True))
+    marked = loans.join(no_member, "member_id", "left").join(no_copy, "copy_id", "left").where("no_member or no_copy")
+    return marked.select("loan_id", "member_id", "copy_id", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("no_member", "no_copy")])
 
 
 # ---------------------------------------------------------------- stored-table changes
@@ -232,21 +242,13 @@ def refresh_table_from_delivery(spark: SparkSession, data_dir: str, out_dir: str
     out = _out(spark, out_dir, "loans_refresh")
     tables = catalog(spark, data_dir)
     loans = tables["loans"]
-    key = loans.key[0]
-    cols = loans.column_names
     lines = read_table(spark, data_dir, "load_lines")
     both = load_table(lines.where(F.col("batch").isin(1, 2)), loans, keep=("batch", "line_no"))
-    # One aggregation for both deliveries; each delivery is a filter above its shared shuffle.
-    latest = TB.latest_per_key(both, ["batch", key], "line_no", ["batch", *cols])
-    first = latest.where(F.col("batch") == 1).select(*cols)
-    second = latest.where(F.col("batch") == 2).select(*cols)
     doomed = TB.keys_to_remove(read_table(spark, data_dir, "removals"), "loans")
-    refreshed = TB.upsert(TB.delete_rows(first, doomed, key), second, key)
-    counts: dict = {}
-    run_writes([
-        lambda: refreshed.write.mode("errorifexists").parquet(f"{out}/loans"),
-        lambda: counts.update(TB.refresh_counts(first, doomed, second, key).collect()[0].asDict()),
-    ])
-    write_report(spark, f"{out}/report", {k: int(v) for k, v in counts.items()})
-    log.info("loans refresh: %s", counts)
+    counts = Observation("refresh")
+    refreshed = TB.refresh(both, F.col("batch") == 2, doomed, loans.key[0], "line_no", loans.column_names, counts)
+    refreshed.write.mode("errorifexists").parquet(f"{out}/loans")
+    report = {k: int(v) for k, v in counts.get.items()}
+    write_report(spark, f"{out}/report", report)
+    log.info("loans refresh: %s", report)
     return spark.read.parquet(f"{out}/loans")

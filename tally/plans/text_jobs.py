@@ -14,14 +14,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import delimiter_tokens, full_match, is_blank_line, tokens
+from tally.functions.text import LINE_BREAK, delimiter_tokens, full_match, is_blank_line, tokens
 from tally.operators import words as W
 from tally.operators.ranking import rank_rows, top_k
 from tally.operators.sketches import heavy_hitters
 from tally.session import new_job_dir
 from tally.sources.sinks import read_buckets, read_kv, write_buckets, write_report, write_sorted_kv
 from tally.sources.tables import read_table, spread
-from tally.sources.text import body_lines
+from tally.sources.text import body_lines, text_scan
 
 log = logging.getLogger(__name__)
 
@@ -195,6 +195,35 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_job_dir(spark, name)
 
 
+def text_file_scan_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(file_name, lines, words, chars): write the corpus as text, one folder per file, and measure what was written.
+
+    Blocks keep their order and their own line breaks.
+    """
+    path = f"{_out(spark, out_dir, 'text_files')}/output"
+    # The writer ends every block with a line break, so the block's own last one goes.
+    text = F.regexp_replace("body", f"(?:{LINE_BREAK})\\z", "")
+    texts = blocks(spark, data_dir).where("body <> ''").select("file_name", "block_no", text.alias("value"))
+    texts.repartitionByRange("file_name", "block_no").sortWithinPartitions("file_name", "block_no") \
+        .select("file_name", "value").write.mode("errorifexists").partitionBy("file_name").text(path)
+    return text_scan(spark, path, folders="file_name string").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.size(tokens("line"))).alias("words"), F.sum(F.length("line")).alias("chars"))
+
+
+def word_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(word, file_name, block_ids): a stored search index of the corpus.
+
+    The index is sorted by word, so a search for one word reads only the parts
+    of the files whose range holds it.
+    """
+    path = f"{_out(spark, out_dir, 'word_index')}/index"
+    found = blocks(spark, data_dir).select("file_name", "block_id", F.explode(F.array_distinct(tokens("body"))).alias("word"))
+    index = found.groupBy("word", "file_name").agg(F.sort_array(F.collect_set("block_id")).alias("block_ids"))
+    index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name") \
+        .write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def char_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``ch<TAB>n`` for every non-whitespace character of the corpus lines, ascending by ch."""
     out = _out(spark, out_dir, "char_count")

@@ -130,10 +130,23 @@ def view_name(name: str, names: Iterable[str]) -> str:
     return name if name == alike[0] else f"{name}__{alike.index(name)}"
 
 
-def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Make each table queryable by name (see `view_name`); a name reused replaces the binding."""
+def plain_table(name: str, fields: int, types: str | None = None) -> TableDef:
+    """A table of columns c0, c1, ... without a key; `types` lists one type per field, by default all are int."""
+    kinds = ["int"] * fields if types is None else types.lower().split(",")
+    if fields < 1 or len(kinds) != fields:
+        raise ValueError(f"{len(kinds)} types for {fields} fields")
+    if unknown := set(kinds) - set(TYPES):
+        raise ValueError(f"unknown types: {sorted(unknown)}")
+    return TableDef(name, tuple(ColumnDef(f"c{i}", kind) for i, kind in enumerate(kinds)))
+
+
+def register_tables(spark: SparkSession, tables: dict[str, DataFrame], names: Iterable[str] | None = None) -> None:
+    """Make each table queryable by name (see `view_name`); a name reused replaces the binding.
+
+    `names` are all names of the catalog if `tables` holds only some of its tables.
+    """
     for name, df in tables.items():
-        df.createOrReplaceTempView(view_name(name, tables))
+        df.createOrReplaceTempView(view_name(name, names or tables))
 
 
 def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:

@@ -90,6 +90,18 @@ def read_buckets(spark: SparkSession, path: str, bucket: str = "bucket", line: s
     return read_lines(spark, path).select(F.col(bucket).cast("int").alias(bucket), F.col("value").alias(line))
 
 
+def bucket_manifest(spark: SparkSession, path: str, key: Column) -> DataFrame:
+    """(bucket, file, rows, first_key, last_key) for every non-empty file of a bucketed output.
+
+    `key` is taken from column `value`; first and last follow the lines' order in the file.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = read_lines(spark, path).select(F.col("bucket").cast("int").alias("bucket"), F.col("_metadata.file_name").alias("file"),
+                                           key.alias("key"), place.alias("place"))
+    return lines.groupBy("bucket", "file").agg(F.count(F.lit(1)).alias("rows"), F.min_by("key", "place").alias("first_key"),
+                                               F.max_by("key", "place").alias("last_key"))
+
+
 def pipe_joined(df: DataFrame, columns: list[str] | None = None, null_text: str = "null") -> Column:
     """Fields joined by '|' in column order; NULL fields print as `null_text`."""
     columns = columns or df.columns

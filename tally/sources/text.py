@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tally.functions.text import lines
 
 
-def text_scan(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
+def text_scan(spark: SparkSession, path: str, with_source: bool = False, folders: str | None = None) -> DataFrame:
     """One row per line of a file, directory or glob: column `line`.
 
     Lines split at LF, CR and CRLF; blank lines are kept.  With `with_source`,
-    `file` names the file each line came from.
+    `file` names the file each line came from.  `folders` declares columns that
+    folder names hold, as in ``year=2014`` (their types are guessed otherwise).
     """
-    df = spark.read.text(path).withColumnRenamed("value", "line")
+    reader = spark.read if folders is None else spark.read.schema(f"value string, {folders}")
+    df = reader.text(path).withColumnRenamed("value", "line")
     if with_source:
         df = df.select("line", F.col("_metadata.file_path").alias("file"))
     return df

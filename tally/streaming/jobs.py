@@ -44,24 +44,28 @@ class StreamLayout:
         return cls(f"{folder}/output", f"{folder}/checkpoint")
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _located(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop objects."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
 
 
-def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
+                bytes_per_batch: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of `source` (schema taken from them).
 
     `source` is a folder that receives new files; a single Parquet file is
-    read as the matching file of its folder.
+    read as the matching file of its folder.  A micro-batch takes all files
+    that wait, unless their number or size is limited.
     """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_directory(spark, source):
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    files, located = _located(spark, source)
+    if not files.getFileStatus(located).isDirectory():
         folder, _, name = source.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)
         source = folder
@@ -77,18 +81,32 @@ def _run(writer, once: bool) -> StreamingQuery:
     return query
 
 
-def _epoch_writer(output: str):
-    """foreachBatch function writing each micro-batch's rows to ``output/epoch=<id>``."""
+def _epoch_writer(output: str, complete: bool = True):
+    """foreachBatch function writing each micro-batch's rows to ``output/epoch=<id>``.
+
+    If the rows are the complete table, older tables that this run wrote are
+    removed, except the last one, which may still be read.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        written.append(f"{output}/epoch={epoch_id}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        if complete and len(written) > 2:
+            files, old = _located(batch.sparkSession, written.pop(0))
+            files.delete(old, True)
     return write
 
 
 def latest_epoch(spark: SparkSession, output: str) -> DataFrame:
-    """The rows of the newest complete-table epoch written by `_epoch_writer`."""
-    table = spark.read.parquet(output)
-    last = table.agg(F.max("epoch")).collect()[0][0]
-    return table.where(F.col("epoch") == last).drop("epoch")
+    """The newest complete table that `_epoch_writer` finished, found by the folders' names."""
+    files, located = _located(spark, output)
+    epochs = sorted((int(f.getPath().getName().partition("=")[2]) for f in files.listStatus(located)
+                     if f.getPath().getName().startswith("epoch=")), reverse=True)
+    for epoch in epochs:
+        if files.exists(_located(spark, f"{output}/epoch={epoch}/_SUCCESS")[1]):
+            return spark.read.parquet(f"{output}/epoch={epoch}")
+    raise FileNotFoundError(f"no finished table under {output}")
 
 
 # ---------------------------------------------------------------- corpus
@@ -115,7 +133,7 @@ def running_word_count(blocks: DataFrame, layout: StreamLayout, once: bool = Tru
     counts = explode_tokens(blocks, "body").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     writer = (counts.writeStream.outputMode("complete" if publish == "complete" else "update")
               .option("checkpointLocation", layout.checkpoint)
-              .foreachBatch(_epoch_writer(layout.output)))
+              .foreachBatch(_epoch_writer(layout.output, publish == "complete")))
     return _run(writer, once)
 
 
@@ -154,18 +172,13 @@ def continuous_load(lines: DataFrame, tables: dict[str, TableDef], layout: Strea
     batch id, so a replayed micro-batch replaces its own files.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
         writes = [lambda t=table: load_table(batch, t, keep=("batch",)).write.mode("overwrite")
                   .parquet(f"{layout.output}/tables/{t.name}/epoch={epoch_id}")
                   for table in tables.values()]
         writes.append(lambda: classify_lines(batch, tables).where(F.col("reason") != "blank")
                       .select("file_name", "line_no", "line", "reason")
                       .write.mode("overwrite").parquet(f"{layout.output}/rejects/epoch={epoch_id}"))
-        try:
-            batch.count()
-            run_writes(writes)
-        finally:
-            batch.unpersist()
+        run_writes(writes)
 
     writer = lines.writeStream.option("checkpointLocation", layout.checkpoint).foreachBatch(write)
     return _run(writer, once)

@@ -19,7 +19,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    return round(v, 6) if isinstance(v, float) else v
+    return round(v, 6) if isinstance(v, float) else tuple(v) if isinstance(v, list) else v
 
 
 def as_multiset(rows) -> collections.Counter:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tally.functions.predicates import filter_contains, filter_rows
@@ -104,13 +106,12 @@ def test_key_violations_report_null_key(spark):
 
 
 def test_refresh_counts(spark):
-    base = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "k int, v int")
-    removed = spark.createDataFrame([(2,), (9,)], "_key int")
-    delivery = spark.createDataFrame([(3, 31), (2, 21), (4, 40)], "k int, v int")
-    refreshed = sorted(tuple(r) for r in TB.upsert(TB.delete_rows(base, removed, "k"), delivery, "k").collect())
-    assert refreshed == [(1, 10), (2, 21), (3, 31), (4, 40)]
-    counts = TB.refresh_counts(base, removed, delivery, "k").first().asDict()
-    assert counts == {"inserted": 2, "updated": 1, "deleted": 1}
+    rows = spark.createDataFrame([(1, 1, 1, 10), (1, 2, 2, 20), (1, 3, 3, 30), (1, 0, 3, 29), (2, 1, 3, 31), (2, 2, 2, 21), (2, 3, 4, 40)],
+                                 "batch int, line_no int, k int, v int")
+    removed, counts = spark.createDataFrame([(2,), (9,)], "_key int"), Observation()
+    refreshed = TB.refresh(rows, F.col("batch") == 2, removed, "k", "line_no", ["k", "v"], counts)
+    assert sorted(tuple(r) for r in refreshed.collect()) == [(1, 10), (2, 21), (3, 31), (4, 40)]
+    assert counts.get == {"inserted": 2, "updated": 1, "deleted": 1}
 
 
 def test_append_refuses_other_types(spark, scratch):
