@@ -10,7 +10,7 @@ known pairs.  Only words with an incompatible pair are merged step by step.
 from __future__ import annotations
 
 import json
-from array import array
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 # The word pattern that byte-level vocabularies of this kind were made with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 500_000  # words whose tokens a worker remembers; then it starts afresh
+BLANK = re.compile(r" (?=\S)")  # a word always begins here
+KNOWN_WORDS = 1_000_000  # words and pieces whose tokens a worker remembers; then it starts afresh
 KNOWN_PAIRS = 2_000_000
-SHORT_WORD = 64
+SHORT_WORD = 64  # words of at most so many bytes are merged side by side
+HEAD = 4
 CHUNK_CHARS = 1 << 20
 
 
@@ -48,6 +50,9 @@ class BytePairCodec:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             self.rank_of[self.ids[raw[left]], self.ids[raw[right]]] = rank
             self.merged.append(self.ids[raw[left] + raw[right]])
+        self.reach: dict[bytes, int] = {}  # length of the longest token that starts with these HEAD bytes
+        for token in self.ids:
+            self.reach[token[:HEAD]] = max(len(token), self.reach.get(token[:HEAD], 0))
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         size = max([*self.ids.values(), *self.special.values()]) + 1
         self.bytes = [b""] * size
@@ -55,33 +60,26 @@ class BytePairCodec:
             self.bytes[i] = token
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
+        self.lengths = [len(token) for token in self.bytes]
         self.single = [self.ids[bytes([b])] for b in range(256)]
-        self.longest = max(map(len, self.ids))
         self.size = size
+        # The merges once more, as sorted codes of their pairs.
+        codes = np.array([left * (size + 1) + right for left, right in self.rank_of], np.int64)
+        order = np.argsort(codes)
+        self.codes, self.ranks = np.append(codes[order], -1), np.append(np.array([*self.rank_of.values()], np.int32)[order], 0)
+        self.results = np.array(self.merged, np.int32)
         self.words = regex.compile(WORD_PATTERN)
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
         self.known: dict[str, bytes] = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
+        self.pieces: dict[str, bytes] = {}
         self.pairs, self.compatible = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def merge(self, parts: list[int]) -> list[int]:
         """Merge neighbours in rank order until none can be merged: the definition of the encoding.
 
-        Long words use a heap of ranked neighbours over a linked list, which stays near linear.
+        A heap of ranked neighbours over a linked list keeps long words near linear.
         """
-        if len(parts) <= SHORT_WORD:
-            rank_of, never = self.rank_of, len(self.merged)
-            parts = list(parts)
-            ranks = [rank_of.get(p, never) for p in zip(parts, parts[1:])]
-            while ranks and (best := min(ranks)) < never:
-                i = ranks.index(best)
-                parts[i : i + 2] = [self.merged[best]]
-                del ranks[i]
-                if i:
-                    ranks[i - 1] = rank_of.get((parts[i - 1], parts[i]), never)
-                if i < len(ranks):
-                    ranks[i] = rank_of.get((parts[i], parts[i + 1]), never)
-            return parts
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         parts = list(parts)
         heap = [(self.rank_of[p], i, *p) for i in range(len(parts) - 1) if (p := (parts[i], parts[i + 1])) in self.rank_of]
@@ -100,17 +98,65 @@ class BytePairCodec:
                     heappush(heap, (self.rank_of[parts[a], parts[b]], a, parts[a], parts[b]))
         return [p for p in parts if p >= 0]
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy longest match from the left."""
-        ids, out, at = self.ids, [], 0
-        while at < len(word):
-            end = min(len(word), at + self.longest)
-            while word[at:end] not in ids:
-                end -= 1
-            out.append(ids[word[at:end]])
-            at = end
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of tokens; pairs that never merge come after all others."""
+        codes = left.astype(np.int64) * (self.size + 1) + right
+        at = np.searchsorted(self.codes[:-1], codes)
+        return np.where(self.codes[at] == codes, self.ranks[at], len(self.merged)).astype(np.int32)
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """`merge` for many words, as packed ids; short words of similar length take their steps together."""
+        out = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda k: len(words[k]))
+        while order and len(words[order[-1]]) > SHORT_WORD:
+            k = order.pop()
+            out[k] = np.array(self.merge([self.single[b] for b in words[k]]), "<u4").tobytes()
+        for at in range(0, len(order), 2048):
+            group = order[at : at + 2048]
+            for k, ids in zip(group, self._merge_short([words[k] for k in group]), strict=True):
+                out[k] = ids
         return out
 
+    def _merge_short(self, words: list[bytes]) -> Iterator[bytes]:
+        """One row of tokens per word; every step merges the best pair of each row that still has one."""
+        sizes = np.array([len(w) for w in words])
+        parts = np.full((len(words), int(sizes.max()) + 2), self.size, np.int32)
+        parts[np.arange(parts.shape[1]) < sizes[:, None]] = np.array(self.single, np.int32)[np.frombuffer(b"".join(words), np.uint8)]
+        done, live = parts.copy(), np.arange(len(words))
+        ranks, columns = self._ranks(parts[:, :-1], parts[:, 1:]), np.arange(parts.shape[1] - 1)
+        while len(live):
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(live)), at]
+            more = best < len(self.merged)
+            done[live[~more]] = parts[~more]
+            live, parts, ranks, at, best = (x[more] for x in (live, parts, ranks, at, best))
+            rows = np.arange(len(live))
+            # The merged token takes the place of its left part, and all that follows moves up.
+            later = columns > at[:, None]
+            parts[:, :-1] = np.where(later, parts[:, 1:], parts[:, :-1])
+            parts[rows, at] = self.results[best]
+            ranks[:, :-1] = np.where(later[:, :-1], ranks[:, 1:], ranks[:, :-1])
+            ranks[rows, at] = self._ranks(parts[rows, at], parts[rows, at + 1])
+            inner = at > 0
+            ranks[rows[inner], at[inner] - 1] = self._ranks(parts[rows[inner], at[inner] - 1], parts[rows[inner], at[inner]])
+        real = done != self.size
+        packed, ends = done[real].astype("<u4").tobytes(), np.cumsum(real.sum(axis=1) * 4).tolist()
+        return (packed[a:b] for a, b in zip([0, *ends], ends))
+
+    def propose(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest matches from the left: the tokens of all words, and where each word's begin."""
+        ids, reach, lengths, out, first = self.ids, self.reach, self.lengths, [], [0]
+        for word in words:
+            at, end = 0, len(word)
+            while at < end:
+                size = reach.get(word[at : at + HEAD], HEAD - 1)
+                while (token := ids.get(word[at : at + size])) is None:
+                    size -= 1
+                out.append(token)
+                at += lengths[token]
+            first.append(len(out))
+        return np.array(out, np.int64), np.array(first)
+
     def _compatible(self, codes: np.ndarray) -> np.ndarray:
         """Whether each pair of tokens (left * size + right) stays as it is when encoded together."""
         if len(self.pairs) > KNOWN_PAIRS:
@@ -118,11 +164,10 @@ class BytePairCodec:
         wanted = np.unique(codes)
         new = np.setdiff1d(wanted, self.pairs, assume_unique=True)
         if len(new):
-            single = self.single
-            fits = np.empty(len(new), dtype=bool)
-            for k, code in enumerate(new.tolist()):
-                pair = list(divmod(code, self.size))
-                fits[k] = self.merge([single[b] for b in self.bytes[pair[0]] + self.bytes[pair[1]]]) == pair
+            left, right = (x.tolist() for x in np.divmod(new, self.size))
+            joined = self.merge_all([self.bytes[a] + self.bytes[b] for a, b in zip(left, right, strict=True)])
+            pairs = np.column_stack([left, right]).astype("<u4").tobytes()
+            fits = np.array([ids == pairs[8 * k : 8 * k + 8] for k, ids in enumerate(joined)])
             merged = np.concatenate([self.pairs, new])
             order = np.argsort(merged, kind="stable")
             self.pairs, self.compatible = merged[order], np.concatenate([self.compatible, fits])[order]
@@ -131,18 +176,15 @@ class BytePairCodec:
     def learn(self, words: list[str]) -> None:
         """Encode words that are not known yet."""
         raw = [w.encode() for w in words]
-        proposed = [self.propose(w) for w in raw]
-        flat = np.fromiter((i for p in proposed for i in p), dtype=np.int64)
-        first = np.concatenate([[0], np.cumsum([len(p) for p in proposed])])
+        flat, first = self.propose(raw)
         inner = np.ones(max(0, len(flat) - 1), dtype=bool)
         inner[first[1:-1] - 1] = False  # the last token of a word and the first of the next
         at = np.flatnonzero(inner)
         wrong = at[~self._compatible(flat[at] * self.size + flat[at + 1])] if len(at) else at
-        single = self.single
-        failing = set((np.searchsorted(first, wrong, side="right") - 1).tolist())
-        for k, word in enumerate(words):
-            tokens = self.merge([single[b] for b in raw[k]]) if k in failing else proposed[k]
-            self.known[word] = array("I", tokens).tobytes()
+        failing = np.unique(np.searchsorted(first, wrong, side="right") - 1).tolist()
+        packed, ends = flat.astype("<u4").tobytes(), (first * 4).tolist()
+        self.known.update(zip(words, (packed[a:b] for a, b in zip(ends, ends[1:])), strict=True))
+        self.known.update(zip([words[k] for k in failing], self.merge_all([raw[k] for k in failing]), strict=True))
 
     def split(self, text: str) -> list[str]:
         """The words of a text; strings of special tokens stand alone."""
@@ -155,14 +197,20 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {t: self.known[t] for t in self.special}
-        split = [self.split(t) for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        if new:
+        if len(self.known) + len(self.pieces) > KNOWN_WORDS:
+            self.known, self.pieces = {t: self.known[t] for t in self.special}, {}
+        # Texts are cut at blanks, and the tokens of a blank with what follows it are remembered as a whole.
+        plain = [not any(t in text for t in self.special) for text in texts]
+        cut = [BLANK.split(text) if simple else [""] for text, simple in zip(texts, plain, strict=True)]
+        heads = [self.split(pieces.pop(0) if simple else text) for text, pieces, simple in zip(texts, cut, plain, strict=True)]
+        cut = [pieces if simple else [] for pieces, simple in zip(cut, plain, strict=True)]
+        pieces = [*set().union(*cut).difference(self.pieces)]
+        words = [self.words.findall(" " + piece) for piece in pieces]
+        if new := [*set().union(*heads, *words).difference(self.known)]:
             self.learn(new)
-        get = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in split]
+        word, piece = self.known.__getitem__, self.pieces.__getitem__
+        self.pieces.update(zip(pieces, (b"".join(map(word, w)) for w in words), strict=True))
+        return [np.frombuffer(b"".join([*map(word, head), *map(piece, rest)]), "<u4") for head, rest in zip(heads, cut, strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a token sequence; bytes that are not UTF-8 become U+FFFD."""
