@@ -10,8 +10,7 @@ known pairs.  Only words with an incompatible pair are merged step by step.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,8 +21,7 @@ from pyspark.sql import functions as F
 
 # The word pattern that byte-level vocabularies of this kind were made with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLANK = re.compile(r" (?=\S)")  # a word always begins here
-KNOWN_WORDS = 1_000_000  # words and pieces whose tokens a worker remembers; then it starts afresh
+KNOWN_WORDS = 500_000  # words whose tokens a worker remembers; then it starts afresh
 KNOWN_PAIRS = 2_000_000
 SHORT_WORD = 64  # words of at most so many bytes are merged side by side
 HEAD = 4
@@ -71,8 +69,8 @@ class BytePairCodec:
         self.words = regex.compile(WORD_PATTERN)
         names = sorted(self.special, key=len, reverse=True)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
-        self.known: dict[str, bytes] = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.forget()
         self.pairs, self.compatible = np.zeros(0, np.int64), np.zeros(0, bool)
 
     def merge(self, parts: list[int]) -> list[int]:
@@ -197,20 +195,18 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.known) + len(self.pieces) > KNOWN_WORDS:
-            self.known, self.pieces = {t: self.known[t] for t in self.special}, {}
-        # Texts are cut at blanks, and the tokens of a blank with what follows it are remembered as a whole.
-        plain = [not any(t in text for t in self.special) for text in texts]
-        cut = [BLANK.split(text) if simple else [""] for text, simple in zip(texts, plain, strict=True)]
-        heads = [self.split(pieces.pop(0) if simple else text) for text, pieces, simple in zip(texts, cut, plain, strict=True)]
-        cut = [pieces if simple else [] for pieces, simple in zip(cut, plain, strict=True)]
-        pieces = [*set().union(*cut).difference(self.pieces)]
-        words = [self.words.findall(" " + piece) for piece in pieces]
-        if new := [*set().union(*heads, *words).difference(self.known)]:
+        if len(self.known) > KNOWN_WORDS:
+            self.forget()
+        split = [self.split(t) for t in texts]
+        new = list(set().union(*split).difference(self.known))
+        if new:
             self.learn(new)
-        word, piece = self.known.__getitem__, self.pieces.__getitem__
-        self.pieces.update(zip(pieces, (b"".join(map(word, w)) for w in words), strict=True))
-        return [np.frombuffer(b"".join([*map(word, head), *map(piece, rest)]), "<u4") for head, rest in zip(heads, cut, strict=True)]
+        get = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(get, words)), "<u4") for words in split]
+
+    def forget(self) -> None:
+        """Drop the remembered words."""
+        self.known = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a token sequence; bytes that are not UTF-8 become U+FFFD."""
@@ -234,16 +230,16 @@ def _codec(content: str) -> BytePairCodec:
     return _CODECS[key]
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts holding about CHUNK_CHARS characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CHUNK_CHARS:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def _ranges(sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to about CHUNK_CHARS each."""
+    start, end, total = 0, 0, 0
+    for end, size in enumerate(sizes, 1):
+        total += size
+        if total >= CHUNK_CHARS:
+            yield start, end
+            start, total = end, 0
+    if start < end:
+        yield start, end
 
 
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,18 +255,23 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         codec = _codec(shared.value)
         for batch in batches:
             texts = batch.column("text").fill_null("").to_pylist()
-            for i, j in _chunks(texts):
+            for i, j in _ranges(map(len, texts)):
                 rows = codec.encode(texts[i:j])
                 first = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(first, np.concatenate(rows).view(np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), lists], names=["id", "ids"])
+        codec.forget()  # the process may live on with other work
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Decode (id, ids) rows, as `encode_texts` returns them, to (id, ids, text); null ids decode to an empty text."""
+    """Decode (id, ids) rows, as `encode_texts` returns them, to (id, ids, packed, text).
+
+    packed holds the ids as little-endian unsigned 32-bit integers, the form of
+    token files.  Null ids decode to an empty text.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +281,10 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
             lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             values = column.flatten().to_numpy(zero_copy_only=False)
             first = np.concatenate([[0], np.cumsum(lengths)])
-            texts = [codec.decode(values[a:b]) for a, b in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), column, pa.array(texts, pa.string())], names=["id", "ids", "text"])
+            for i, j in _ranges(lengths):
+                texts = pa.array([codec.decode(values[a:b]) for a, b in zip(first[i:j], first[i + 1 : j + 1])], pa.string())
+                packed = pa.array([values[a:b].astype("<u4").tobytes() for a, b in zip(first[i:j], first[i + 1 : j + 1])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), column.slice(i, j - i), packed, texts],
+                                                 names=["id", "ids", "packed", "text"])
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, text string")
+    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, packed binary, text string")

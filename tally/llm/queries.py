@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +33,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     words = vocabulary()
     decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), words), words)
 
-    @F.pandas_udf("string")
-    def digest(ids):
-        from hashlib import sha256
-        return ids.map(lambda row: sha256(np.asarray(row, "<u4").tobytes()).hexdigest())
-
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
-                          digest("ids").alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("packed", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
