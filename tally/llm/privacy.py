@@ -28,13 +28,12 @@ PATTERNS = {
 }
 # What a text must contain for the pattern to be worth trying.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-WORD_BREAK = r"[\x20\x09-\x0D]+"
+WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
-NEAR_CHARS = 60  # how far from an identifier words are looked at
+NEAR_CHARS = 60  # how far from an identifier words are scored
 CONTEXT_CHARS = 20  # mentions with equal text this far around are copies and count once
-LEAST_CONTEXTS = 3
 DISCLOSURE = 0.9
-TERM_CHARS = 4
+PIECE_CHARS = 2000  # long texts are searched in pieces of about this length
 
 
 def _luhn(digits: Column) -> Column:
@@ -91,57 +90,99 @@ def find_identifiers(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, WORD_BREAK), lambda w: F.length(w) >= TERM_CHARS)
+    return F.filter(F.split(text, WORD_BREAK), lambda w: w != "")
 
 
-def revealing_terms(found: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def _blanked(text: Column) -> Column:
+    """The text with blanks in place of its identifiers, so that all positions stay."""
+    step = lambda done, s: F.struct(
+        F.greatest(done["at"], s["end"]).alias("at"),
+        F.concat(done["out"], F.substring(text, done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"])),
+                 F.repeat(F.lit(" "), F.greatest(F.lit(0), s["end"] - F.greatest(done["at"], s["start"])))).alias("out"))
+    walked = F.aggregate("identifiers", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size("identifiers") > 0, walked).otherwise(text)
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart even if their ids are null or repeat."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
+def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     disclosure: float = DISCLOSURE) -> DataFrame:
-    """Words near identifiers that tell too much about them: (id_col, terms), with spans like `identifiers`.
+    """Words that tell too much about an identifier of their document: (row_key, words), in lower case.
 
     found: the result of `find_identifiers`.  A word's disclosure of an
     identifier is log(P(identifier | word) / P(identifier)) over the
     identifier's information content -log P(identifier): 1 if the word only
     occurs with it, 0 if the two are independent.  Probabilities come from the
-    whole corpus; an identifier and a word must meet in at least three different
-    contexts, so copies of one text reveal nothing.
+    whole corpus.  P(identifier | word) is smoothed by one sighting of the word
+    at random, so a single meeting counts for less than several, and for more
+    the larger the corpus is.  Copies of one text are a single meeting.
+
+    Words are scored near identifiers, as written there.
     """
     ensure_checkpoint_dir(found.sparkSession)
     text, span = F.col(text_col), F.col("span")
-    low = F.greatest(F.lit(0), span["start"] - NEAR_CHARS)
-    mentions = (found.where(F.size("identifiers") > 0).select(id_col, text_col, F.explode("identifiers").alias("span"))
-                .select(id_col, F.lower(span["value"]).alias("entity"), span["start"].alias("start"), span["end"].alias("end"), low.alias("low"),
-                        F.substring(text, low + 1, span["start"] - low).alias("before"),
-                        F.substring(text, span["end"] + 1, F.lit(NEAR_CHARS)).alias("after")).checkpoint())
-    context = F.xxhash64(F.substring("before", -CONTEXT_CHARS, CONTEXT_CHARS), F.substring("after", 1, CONTEXT_CHARS))
-    contexts = mentions.select("entity", context.alias("context"), "before", "after").dropDuplicates(["entity", "context"])
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
-    together = (contexts.select("entity", F.explode(F.array_distinct(F.concat(_words(F.col("before")), _words(F.col("after"))))).alias("term"))
-                .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS))
-    corpus = found.select(F.explode(F.array_distinct(_words(text))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    holders = (found.where(F.size("identifiers") > 0)
+               .select(_row_key(id_col, text_col).alias("row_key"), text.alias("text"), "identifiers", _blanked(text).alias("blanked")).checkpoint())
+    # One more character on either side shows whether the outermost word is whole.
+    low, padded = F.greatest(F.lit(0), span["start"] - NEAR_CHARS), F.concat(F.lit(" "), "blanked", F.lit(" "))
+    before = F.regexp_replace(F.substring(padded, low + 1, span["start"] - low + 1), r"^[\p{L}\p{M}\p{N}]+", "")
+    after = F.regexp_replace(F.substring(padded, span["end"] + 2, F.lit(NEAR_CHARS + 1)), r"[\p{L}\p{M}\p{N}]+$", "")
+    around = F.greatest(F.lit(0), span["start"] - CONTEXT_CHARS)
+    context = F.xxhash64(F.substring("text", around + 1, span["start"] - around), F.substring("text", span["end"] + 1, F.lit(CONTEXT_CHARS)))
+    mentions = (holders.select("row_key", "text", "blanked", F.explode("identifiers").alias("span"))
+                .select("row_key", F.lower(span["value"]).alias("entity"), context.alias("context"), _words(F.concat_ws(" ", before, after)).alias("near")))
+    entities = mentions.groupBy("entity").agg(F.count_distinct("row_key").alias("n_entity"))
+    together = (mentions.select("row_key", "entity", "context", F.explode(F.array_distinct("near")).alias("term")).groupBy("entity", "term")
+                .agg(F.count_distinct("row_key").alias("n_both"), F.count_distinct("context").alias("n_contexts")))
+    corpus = found.select(F.explode(F.array_distinct(_words(_blanked(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = found.agg(F.greatest(F.count("*"), F.lit(2)).alias("n_all"))
-    reveals = 1 - F.log(F.greatest(F.lit(1.0), F.col("n_term") / F.col("n_both"))) / F.log(F.greatest(F.lit(1.5), F.col("n_all") / F.col("n_entity")))
-    telling = (together.join(entities, "entity").join(corpus, "term").join(F.broadcast(total)).where(reveals >= disclosure)
-               .groupBy("entity").agg(F.collect_set("term").alias("words")))
-    # Every side of a mention is cut into words at their positions; those that tell too much become spans.
-    side = lambda name, offset: F.struct(F.col(name).alias("text"), offset.alias("offset"))
-    sides = mentions.join(telling, "entity").select(
-        id_col, "words", F.explode(F.array(side("before", F.col("low")), side("after", F.col("end")))).alias("side"))
-    pieces = sides.select(id_col, "words", F.col("side.offset").alias("offset"), F.split("side.text", r"(?=[\x20\x09-\x0D])|(?<=[\x20\x09-\x0D])").alias("pieces"))
-    placed = pieces.select(id_col, "words", "offset", "pieces", F.posexplode("pieces").alias("k", "word")).where(F.array_contains("words", F.col("word")))
-    start = F.col("offset") + F.aggregate(F.slice("pieces", 1, F.col("k")), F.lit(0), lambda n, piece: n + F.length(piece))
-    spans = placed.select(id_col, F.struct(start.alias("start"), F.lit(KINDS.index("term")).alias("kind"),
-                                           (start + F.length("word")).alias("end"), F.col("word").alias("value")).alias("span"))
-    return spans.groupBy(id_col).agg(F.sort_array(F.collect_set("span")).alias("terms"))
+    share = F.least(F.lit(1 / 1.5), F.col("n_entity") / F.col("n_all"))
+    given = (F.col("n_contexts") + share) / (F.col("n_contexts") * F.greatest(F.lit(1.0), F.col("n_term") / F.col("n_both")) + 1)
+    telling = (together.join(entities, "entity").join(corpus, "term").join(F.broadcast(total))
+               .where(1 - F.log(given) / F.log(share) >= disclosure).select("entity", F.lower("term").alias("word")).distinct())
+    words = mentions.select("row_key", F.explode(F.array_distinct(F.transform("near", F.lower))).alias("word")).distinct()
+    return (words.join(telling, "word").join(mentions.select("row_key", "entity"), ["row_key", "entity"], "left_semi")
+            .groupBy("row_key").agg(F.collect_set("word").alias("words")))
+
+
+def _places(text: Column, words: Column) -> Column:
+    """Spans of all places in `text` where one of `words` (lower case) stands."""
+    # Pieces end where a word ends.
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE_CHARS}}}+[\p{{L}}\p{{M}}\p{{N}}]*+"), F.lit(0))
+    parts = lambda piece: F.split(piece, r"(?<![\p{L}\p{M}\p{N}])(?=[\p{L}\p{M}\p{N}])|(?<=[\p{L}\p{M}\p{N}])(?![\p{L}\p{M}\p{N}])")
+    none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
+
+    def within(offset: Column, piece: Column, sought: Column) -> Column:
+        def step(seen: Column, part: Column) -> Column:
+            end = seen["at"] + F.length(part)
+            span = F.struct(seen["at"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), end.alias("end"), part.alias("value"))
+            return F.struct(end.alias("at"), F.when(F.array_contains(sought, F.lower(part)), F.concat(seen["found"], F.array(span)))
+                            .otherwise(seen["found"]).alias("found"))
+        return F.aggregate(parts(piece), F.struct(offset.alias("at"), none.alias("found")), step, lambda seen: seen["found"])
+
+    ends = F.aggregate(pieces, F.array(F.lit(0)), lambda done, piece: F.concat(done, F.array(F.element_at(done, -1) + F.length(piece))))
+    placed = F.zip_with(pieces, ends, lambda piece, offset: F.struct(
+        piece.alias("piece"), offset.alias("offset"), F.array_intersect(words, _words(F.lower(piece))).alias("sought")))
+    some = F.filter(placed, lambda p: F.size(p["sought"]) > 0)
+    return F.flatten(F.transform(some, lambda p: within(p["offset"], p["piece"], p["sought"])))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add `identifiers` (see `find_identifiers`) and `terms` (see `revealing_terms`) to every row of `docs`.
+    """Add `identifiers` (see `find_identifiers`) and `terms` to every row of `docs`.
 
-    Rows with a null id keep their identifiers and have no terms.
+    `terms` are the spans of all words of the text that tell too much about one
+    of its identifiers (see `revealing_words`), in the form of `identifiers`.
+    Ids may be null or repeat.
     """
     found = find_identifiers(docs, text_col)
     empty = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
-    return found.join(revealing_terms(found, id_col, text_col), id_col, "left").withColumn("terms", F.coalesce("terms", empty))
+    joined = found.withColumn("row_key", _row_key(id_col, text_col)).join(revealing_words(found, id_col, text_col), "row_key", "left")
+    places = F.when(F.col("words").isNotNull(), _places(_blanked(F.col(text_col)), F.col("words"))).otherwise(empty)
+    return joined.withColumn("terms", places).drop("row_key", "words")
 
 
 def listed(spans: Column) -> Column:

@@ -114,6 +114,14 @@ def test_identifiers_and_revealing_terms(spark):
     assert "[TERM] [EMAIL]" in got[12].clean
 
 
+def test_identifiers_seen_once_or_twice_are_scored(spark):
+    # The people and addresses are made up for this test.
+    rows = [(1, "Ask Marion, m@w.example."), *[(i, f"{prose(i, 20)} Leonard: <q@w.example> {prose(i + 9, 20)}") for i in (2, 3)],
+            *[(i, prose(i, 40) + " Ask") for i in range(10, 2500)]]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("identifiers") > 0).collect()
+    assert {r.doc_id: [s.value for s in r.terms] for r in found} == {1: ["Marion"], 2: ["Leonard"], 3: ["Leonard"]}
+
+
 def test_toxicity_learns_terms_and_forgives_misspellings(spark, odd_docs):
     rows = [(i, prose(i, 40) + (" grobnik " if i % 4 == 0 else " ") + prose(i + 999, 10), int(i % 4 == 0)) for i in range(20, 320)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
