@@ -121,7 +121,8 @@ def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "t
     at random, so a single meeting counts for less than several, and for more
     the larger the corpus is.  Copies of one text are a single meeting.
 
-    Words are scored near identifiers, as written there.
+    Words are scored near identifiers, as written there; they are returned for
+    every document that holds both the identifier and the word, however far apart.
     """
     ensure_checkpoint_dir(found.sparkSession)
     text, span = F.col(text_col), F.col("span")
@@ -144,7 +145,7 @@ def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "t
     given = (F.col("n_contexts") + share) / (F.col("n_contexts") * F.greatest(F.lit(1.0), F.col("n_term") / F.col("n_both")) + 1)
     telling = (together.join(entities, "entity").join(corpus, "term").join(F.broadcast(total))
                .where(1 - F.log(given) / F.log(share) >= disclosure).select("entity", F.lower("term").alias("word")).distinct())
-    words = mentions.select("row_key", F.explode(F.array_distinct(F.transform("near", F.lower))).alias("word")).distinct()
+    words = holders.select("row_key", F.explode(F.array_distinct(_words(F.lower("blanked")))).alias("word"))
     return (words.join(telling, "word").join(mentions.select("row_key", "entity"), ["row_key", "entity"], "left_semi")
             .groupBy("row_key").agg(F.collect_set("word").alias("words")))
 

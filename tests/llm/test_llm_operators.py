@@ -122,6 +122,18 @@ def test_identifiers_seen_once_or_twice_are_scored(spark):
     assert {r.doc_id: [s.value for s in r.terms] for r in found} == {1: ["Marion"], 2: ["Leonard"], 3: ["Leonard"]}
 
 
+def test_revealing_words_are_found_in_the_whole_document(spark):
+    # The people and addresses are made up for this test.
+    far = prose(5, 1000)
+    once = f"Ask Kim, kim@w.example or 10.0.0.1. {far} KIM's {far}\n\nYours, Kim"
+    twice = [(i, f"{prose(i, 20)} Lee: <q@w.example> {prose(i + 9, 20)} (Lee) {far} lee") for i in (2, 3)]
+    rows = [(None, once), *twice, (4, f"{far} r@w.example"), (5, f"q@w.example {far} Lee"), *[(i, prose(i, 40) + " Ask or Yours") for i in range(10, 5000)]]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where(F.size("identifiers") > 0).collect()
+    got = {r.doc_id: [s.value for s in r.terms] for r in found}
+    assert got == {None: ["Kim", "KIM", "Kim"], 2: ["Lee", "Lee", "lee"], 3: ["Lee", "Lee", "lee"], 4: [], 5: ["Lee"]}
+    assert all(r.text[s.start : s.end] == s.value for r in found for s in r.terms)
+
+
 def test_toxicity_learns_terms_and_forgives_misspellings(spark, odd_docs):
     rows = [(i, prose(i, 40) + (" grobnik " if i % 4 == 0 else " ") + prose(i + 999, 10), int(i % 4 == 0)) for i in range(20, 320)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
