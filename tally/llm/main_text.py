@@ -24,7 +24,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
 # Elements without visible text.
-HIDDEN = frozenset("head script style noscript template title textarea select iframe object svg canvas audio video math datalist".split())
+HIDDEN = frozenset("head script style noscript template title textarea select iframe object svg canvas audio video annotation annotation-xml datalist".split())
+# What a head may hold; anything else ends it, as its closing tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening element ends these open ones, up to the container that may hold them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -55,6 +57,8 @@ class _Blocks(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in IN_HEAD and self._in_head():
+            self._close({"head"}, set())
         if tag == "br":
             self._add(" ")
         if tag in EMPTY:
@@ -102,7 +106,12 @@ class _Blocks(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_data(self, data):
+        if self._in_head() and not data.isspace():
+            self._close({"head"}, set())
         if not self.hidden:
             self._add(data)
 

@@ -198,6 +198,18 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert got == {1: "Title\nFirst & long paragraph of the story, with several words.\nShort.\nThe end.", 2: "", 3: "", 4: "plain"}
 
 
+def test_main_text_without_closing_head_tag():
+    head, text = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p {}</style>\n", "A story of several words."
+    for start in ("<body>", "<body><p>", "<p>", "<div><b>", "<br>", "", "</head><body>"):
+        assert main_text.main_text(head + start + text) == text
+    assert main_text.main_text("<head><title>T</title><link rel=x>") == ""
+
+
+def test_main_text_keeps_formulas():
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>a{=}2</annotation></semantics></math>"
+    assert main_text.main_text(f"<p>We know that {formula} holds here.") == "We know that a=2 holds here."
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(8)
     for _ in range(300):
