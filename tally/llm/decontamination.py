@@ -6,6 +6,9 @@ embedded by a random walk that turns edit distance into Hamming distance, and
 meet the passages in repeated bit-sampling hash tables; whatever meets is
 verified by exact edit distance.
 
+The walks drift apart over long passages, so these are searched by their parts:
+if the whole has at most one edit per five words, so has one of its parts.
+
 Few windows have to be embedded: one with at most k edits of an n-word passage
 shares at least n - 2 - 3k of its word triples, so windows with fewer triples
 of any passage are passed over without losing a leak.
@@ -26,6 +29,7 @@ from tally.llm.word_hashes import mix, slices, text_buffers, words_of
 EDIT_SHARE = 5  # one edit per so many words
 LEAST_WORDS = 6  # shorter passages turn up in any text and are not searched
 WALKS, TABLES, SAMPLED = 6, 12, 3  # chosen so that a passage with all edits allowed is met with probability 0.99
+PART_WORDS = 20  # passages of twice this length are cut into parts; the walks meet up to there
 BLOCK_CHARS = 20_000_000  # passages searched in one pass over the documents
 
 # Case and ASCII punctuation don't tell words apart.
@@ -92,23 +96,26 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = [(i, w) for i, w in items if len(w) >= LEAST_WORDS]
-        # Every triple with the passages it stands in and its place there, sorted by triple.
-        triples = [self.triples(w) for _, w in self.items] or [np.zeros(0, np.uint64)]
+        # (passage, first word in it, words) of every part.
+        self.parts = [(k, int(at[0]), w[at]) for k, (_, w) in enumerate(self.items)
+                      for at in np.array_split(np.arange(len(w)), max(1, len(w) // PART_WORDS))]
+        # Every triple with the parts it stands in and its place there, sorted by triple.
+        triples = [self.triples(w) for *_, w in self.parts] or [np.zeros(0, np.uint64)]
         sizes = [len(t) for t in triples]
         every = np.concatenate(triples)
         order = np.argsort(every, kind="stable")
         self.known = every[order]
         self.owner = np.repeat(np.arange(len(sizes)), sizes)[order]
         self.place = np.concatenate([np.arange(n) for n in sizes])[order]
-        self.sizes = np.array([len(w) for _, w in self.items], np.int64)
+        self.sizes = np.array([len(w) for *_, w in self.parts], np.int64)
         self.marks = np.zeros(1 << 24, bool)  # a quick look before the exact one
         self.marks[self.known >> np.uint64(40)] = True
         self.by_size: dict[int, list[int]] = defaultdict(list)
-        for k, (_, words) in enumerate(self.items):
+        for k, (*_, words) in enumerate(self.parts):
             self.by_size[len(words)].append(k)
         self.tables = {}
         for size, members in self.by_size.items():
-            keys = random_walk_keys(np.array([self.items[k][1] for k in members]))
+            keys = random_walk_keys(np.array([self.parts[k][2] for k in members]))
             order = np.argsort(keys, axis=1, kind="stable")
             self.tables[size] = (np.take_along_axis(keys, order, axis=1), np.array(members)[order])
 
@@ -117,7 +124,7 @@ class PassageIndex:
         return mix(words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7))
 
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(size, first word) of the windows that share enough triples with one passage of that size."""
+        """(size, first word) of the windows that share enough triples with one part of that size."""
         triples = self.triples(words)
         at = np.flatnonzero(self.marks[triples >> np.uint64(40)])
         low, high = (np.searchsorted(self.known, triples[at], side) for side in ("left", "right"))
@@ -141,8 +148,11 @@ class PassageIndex:
         return both[:, 0], both[:, 1]
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(passage, first word) of the windows that meet a passage in a table."""
+        """(part, first word) of the windows that meet a part of a passage in a table."""
         found = set()
+        # Windows may reach beyond the text where words are missing from the passage.
+        beyond = int(self.sizes.max()) // EDIT_SHARE
+        words = np.pad(words, beyond)
         sizes, starts = self.windows(words)
         for size in np.unique(sizes).tolist():
             keys, members = self.tables[size]
@@ -151,7 +161,7 @@ class PassageIndex:
                 for mine, theirs, who in zip(random_walk_keys(words[part[:, None] + np.arange(size)]), keys, members, strict=True):
                     low, high = np.searchsorted(theirs, mine, "left"), np.searchsorted(theirs, mine, "right")
                     for k in np.flatnonzero(high > low):
-                        found.update((int(m), int(part[k])) for m in who[low[k] : high[k]])
+                        found.update((int(m), int(part[k]) - beyond) for m in who[low[k] : high[k]])
         return found
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -160,14 +170,17 @@ class PassageIndex:
             return []
         out = []
         near: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for item, start in self.candidates(words):
-            middle = min(start + len(self.items[item][1]) // 2, len(words) - 1)
-            near[item, int(np.searchsorted(first, middle, side="right")) - 1].append(start)
+        for part, start in self.candidates(words):
+            item, offset, sought = self.parts[part]
+            middle = min(start + len(sought) // 2, len(words) - 1)
+            near[item, int(np.searchsorted(first, middle, side="right")) - 1].append(start - offset)
         for (item, row), starts in near.items():
             name, sought = self.items[item]
             margin, end = len(sought) // EDIT_SHARE + 3, -1
-            for start in sorted(starts):
-                if start < end:
+            # Edits before a part shift where the passage seems to start.
+            shift = len(sought) // EDIT_SHARE if len(sought) >= 2 * PART_WORDS else 0
+            for start in sorted(set(starts)):
+                if start + shift < end:
                     continue  # inside the passage found last
                 low, high = max(int(first[row]), start - margin), min(int(first[row + 1]), start + len(sought) + margin)
                 if np.isin(sought, words[low:high]).sum() < len(sought) - len(sought) // EDIT_SHARE:

@@ -99,6 +99,24 @@ def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, odd_docs):
     assert decontamination.find_leaks(both, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 59, 60, 120, 300, 600])
+def test_passages_of_any_length_are_found_at_the_edit_limit(size):
+    rng = np.random.default_rng(size)
+    new = lambda n: rng.integers(1, 1 << 63, n, dtype=np.uint64)
+    found, trials = 0, 100
+    for trial in range(trials):
+        item = new(size)
+        words = [[w] for w in item.tolist()]
+        for at in rng.choice(size, size // 5, replace=False):
+            words[at] = [[], new(1).tolist(), [*words[at], *new(1).tolist()]][rng.integers(3)]
+        edited = np.array(sum(words, []), np.uint64)
+        around = new(trial % 2 * 50)  # every other text is the passage alone
+        text = np.concatenate([around, edited, around])
+        leaks = decontamination.PassageIndex([(1, item)]).leaks(text, np.array([0, len(text)]))
+        found += len(leaks) == 1 and leaks[0][4] <= size // 5
+    assert found >= 0.97 * trials  # 0.99 expected
+
+
 def test_identifiers_and_revealing_terms(spark):
     text = "Write to a.b@c-d.org or 10.0.0.1, not 300.1.1.1; card 4111 1111 1111 1111, call +1 (555) 123-4567."
     near = [(i, f"{prose(i, 30)} Marlowe q@w.example {prose(i + 50, 30)}") for i in range(10, 16)]
