@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tally.llm.word_hashes import mix, slices, text_buffers, words_of
 
 EDIT_SHARE = 5  # one edit per so many words
-LEAST_WORDS = 6  # shorter passages turn up in any text and are not searched
+LEAST_WORDS = 6  # shorter passages are found as exact copies only
+LEAST_EXACT = 2  # a single word is no passage: it turns up in any text
 WALKS, TABLES, SAMPLED = 6, 12, 3  # chosen so that a passage with all edits allowed is met with probability 0.99
 PART_WORDS = 20  # passages of twice this length are cut into parts; the walks meet up to there
 BLOCK_CHARS = 20_000_000  # passages searched in one pass over the documents
@@ -36,13 +37,40 @@ BLOCK_CHARS = 20_000_000  # passages searched in one pass over the documents
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 
 
+# Scripts written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana, bopomofo and Han.
+_UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31FF), (0x3400, 0x4DBF),
+                      (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)])
+# Their punctuation, and that of full width.
+_MARKS = np.array([(0x3000, 0x3004), (0x3008, 0x3020), (0x30FB, 0x30FB), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)])
+
+
+def _within(points: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Which code points lie in one of the sorted ranges."""
+    k = np.searchsorted(ranges[:, 0], points, side="right") - 1
+    return (k >= 0) & (points <= ranges[k, 1])
+
+
+def _cut_characters(plain: np.ndarray) -> np.ndarray:
+    """Blank the punctuation of scripts without spaces; returns where their characters start and end."""
+    at = np.flatnonzero(plain >= 0xE0)
+    if not len(at):
+        return at
+    size = np.where(plain[at] >= 0xF0, 4, 3)
+    a, b, c, d = (plain[np.minimum(at + k, len(plain) - 1)].astype(np.int64) & 0x3F for k in range(4))
+    points = np.where(size == 4, (a & 7) << 18 | b << 12 | c << 6 | d, (a & 15) << 12 | b << 6 | c)
+    marks = at[_within(points, _MARKS)]
+    plain[marks[:, None] + np.arange(3)] = 32
+    single = _within(points, _UNSPACED) & (plain[at] != 32)
+    return np.concatenate([at[single], at[single] + size[single]])
+
+
 def plain_words(data: np.ndarray, offsets: np.ndarray):
-    """The words of some rows without regard to case and punctuation."""
+    """The words of some rows without regard to case and punctuation; in scripts without spaces, every character is one."""
     low = int(offsets[0])
     plain = _PLAIN[data[low : int(offsets[-1])]]
     accented = np.flatnonzero(plain[:-1] == 0xC3) + 1  # upper-case Latin letters with accents
     plain[accented[(plain[accented] <= 0x9E) & (plain[accented] != 0x97)]] += 32
-    return words_of(plain, offsets - low)
+    return words_of(plain, offsets - low, _cut_characters(plain))
 
 
 def random_walk_keys(windows: np.ndarray) -> np.ndarray:
@@ -96,6 +124,11 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = [(i, w) for i, w in items if len(w) >= LEAST_WORDS]
+        # Short passages by length: their sorted hashes and their ids.
+        self.short = {}
+        for size in range(LEAST_EXACT, LEAST_WORDS):
+            if some := sorted((int(self.runs(w, size)[0]), i) for i, w in items if len(w) == size):
+                self.short[size] = np.array([h for h, _ in some], np.uint64), [i for _, i in some]
         # (passage, first word in it, words) of every part.
         self.parts = [(k, int(at[0]), w[at]) for k, (_, w) in enumerate(self.items)
                       for at in np.array_split(np.arange(len(w)), max(1, len(w) // PART_WORDS))]
@@ -123,6 +156,33 @@ class PassageIndex:
     def triples(words: np.ndarray) -> np.ndarray:
         return mix(words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7))
 
+    @staticmethod
+    def runs(words: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of all runs of `size` words."""
+        out = np.zeros(max(0, len(words) - size + 1), np.uint64)
+        for k in range(size):
+            out = mix(out * np.uint64(31) + words[k : k + len(out)] + np.uint64(1))
+        return out
+
+    def copies(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """The exact copies of short passages, in the form of `leaks`."""
+        out = []
+        for size, (known, names) in self.short.items():
+            runs = self.runs(words, size)
+            low, high = np.searchsorted(known, runs, "left"), np.searchsorted(known, runs, "right")
+            at = np.flatnonzero(high > low)
+            rows = np.searchsorted(first, at, side="right") - 1
+            end: dict[int, int] = {}
+            for start, row in zip(at.tolist(), rows.tolist(), strict=True):
+                if start + size > first[row + 1]:
+                    continue  # runs into the next text
+                if start < end.get(low[start], 0):
+                    continue  # inside the copy found last
+                end[low[start]] = start + size
+                begin = start - int(first[row])
+                out += [(row, name, begin, begin + size, 0) for name in names[low[start] : high[start]]]
+        return out
+
     def windows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(size, first word) of the windows that share enough triples with one part of that size."""
         triples = self.triples(words)
@@ -166,9 +226,9 @@ class PassageIndex:
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(row, item id, first word, end word, edits) of every leaked passage; words count from the row's start."""
+        out = self.copies(words, first)
         if len(words) < 3 or not self.items:
-            return []
-        out = []
+            return out
         near: dict[tuple[int, int], list[int]] = defaultdict(list)
         for part, start in self.candidates(words):
             item, offset, sought = self.parts[part]
@@ -209,9 +269,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Find the passages of `benchmark` in whole documents.
 
     Returns one row per passage found: (id, item_id, first_word, end_word,
-    edits); words are runs of letters and digits, counted from 0 in the
-    document, the end is exclusive.  Null and empty texts leak nothing, nor do
-    passages of fewer than six words.  Equal passages are each reported; ids of
+    edits); words are runs of letters and digits, or single characters in
+    scripts without spaces, counted from 0 in the document, the end is
+    exclusive.  Passages of two to five words are found as exact copies.  Null
+    and empty texts leak nothing, nor do passages of a single word.  Equal passages are each reported; ids of
     documents may be null or repeat; other columns are ignored.  A benchmark
     larger than BLOCK_CHARS is searched in several passes, so what is sent to
     the executors stays bounded.

@@ -88,8 +88,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(body, dtype=np.uint8) if body is not None else np.zeros(0, np.uint8), offsets
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the rows that `offsets` cuts from `data`; byte positions count from the first row."""
+def words_of(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The words of the rows that `offsets` cuts from `data`; byte positions count from the first row.
+
+    Words also end at the positions in `cuts`, which count from the first row too.
+    """
     low, high = int(offsets[0]), int(offsets[-1])
     data, offsets = data[low:high], offsets - low
     solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
@@ -97,10 +100,14 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
     before[1:] = solid[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     before[heads] = False
+    if cuts is not None:
+        before[cuts[cuts < len(data)]] = False
     starts = np.flatnonzero(solid & ~before)
     after = np.empty_like(solid)
     after[:-1] = solid[1:]
     after[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = False
+    if cuts is not None:
+        after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(solid & ~after) + 1
     return Words(_range_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 

@@ -117,6 +117,16 @@ def test_passages_of_any_length_are_found_at_the_edit_limit(size):
     assert found >= 0.97 * trials  # 0.99 expected
 
 
+def test_short_passages_and_scripts_without_spaces_are_found(spark):
+    chinese, thai = "春天的早晨，孩子们沿着河边走到学校去。", "เด็กเดินไปโรงเรียนตอนเช้า"
+    items = [(1, "Who wrote Hamlet?"), (2, chinese), (3, thai), (4, "東京は"), (5, "who wrote hamlet")]
+    docs = [(1, "He asked: who wrote Hamlet"), (2, "Hamlet, who wrote"), (3, "他说：" + chinese.replace("河", "湖") + "然后"), (4, "x " + thai + " y"), (5, "今、東京は雨"),
+            (6, "who wrote"), (7, "Hamlet")]
+    leaks = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    got = sorted(tuple(r) for r in leaks.collect())
+    assert got == [(1, 1, 2, 5, 0), (1, 5, 2, 5, 0), (3, 2, 2, 19, 1), (4, 3, 1, 1 + len(thai), 0), (5, 4, 1, 4, 0)]
+
+
 def test_identifiers_and_revealing_terms(spark):
     text = "Write to a.b@c-d.org or 10.0.0.1, not 300.1.1.1; card 4111 1111 1111 1111, call +1 (555) 123-4567."
     near = [(i, f"{prose(i, 30)} Marlowe q@w.example {prose(i + 50, 30)}") for i in range(10, 16)]
