@@ -17,11 +17,17 @@ from tally.session import new_job_dir
 from tally.sources.tables import read_table
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add `row_key`, which is never null; rows that share it have the same id and text, and so the same verdict."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below one half; the model learns from all labelled documents."""
     model = toxicity.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select(F.col("id").alias("doc_id"))
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    toxic = toxicity.score_toxicity(keyed, model, id_col="row_key").where("score >= 0.5").select(F.col("id").alias("row_key"))
+    return keyed.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents without a benchmark passage."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("id").alias("doc_id"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_key(docs)
+    leaks = decontamination.find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row_key").select(F.col("id").alias("row_key"))
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tally.llm import (byte_pairs, chat_format, decontamination, main_text, ngram_join, privacy, repeated_passages, sharding,
                        toxicity, vector_links)
 
@@ -171,6 +172,17 @@ def test_toxicity_learns_terms_and_forgives_misspellings(spark, odd_docs):
     assert model.terms == ["grobnik"] and score[90] > 0.5 and score[91] > score[92] and max(score[i] for i in range(10)) < 0.5
 
 
+def test_rejected_documents_without_an_id_are_dropped(spark, scratch):
+    rows = [(i, prose(i, 40) + (" grobnik " if i % 4 == 0 else " ") + prose(i + 999, 10), int(i % 4 == 0)) for i in range(20, 320)]
+    spark.createDataFrame(rows, "doc_id long, text string, toxic int").select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, prose(7, 30))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean, toxic, leaking = "a clean text", "such a grobnik, he", f"see {prose(7, 30)} there"
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(None, clean), (None, toxic), (None, leaking)], "doc_id long, text string")
+    left = lambda stage: {r.text for r in stage(spark, docs, scratch).where("doc_id is null").collect()}
+    assert left(corpus_pipeline.drop_toxic) == {clean, leaking}
+    assert left(corpus_pipeline.drop_contaminated) == {clean, toxic}
+
+
 def test_repeats_equal_brute_force(spark, odd_docs):
     rng = random.Random(6)
     passages = [prose(s, 45) for s in range(4)]
