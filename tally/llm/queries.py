@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import byte_pairs, decontamination, main_text, ngram_join, privacy, repeated_passages, sharding, toxicity, vector_links
+from tally.llm import (byte_pairs, decontamination, filter_audit, language_id, main_text, ngram_join, privacy, repeated_passages,
+                       sharding, token_alignment, toxicity, vector_links)
+from tally.session import new_job_dir
 from tally.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def vocabulary(folder: str | None = None) -> str:
@@ -92,3 +95,30 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, how many of them stand in repeated passages, and a digest of the rest."""
     kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of the filters."""
+    failures = filter_audit.count_failures(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit_filters(failures)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a byte-level and a sentencepiece tokenizer cut the documents alike, and how often they link the same tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as f:
+        pieces = f.read()
+    # The tokens are needed twice: for the counts of the whole corpus, and to look these up.
+    stored = f"{new_job_dir(spark, 'aligned_tokens')}/tokens"
+    token_alignment.align_tokens(read_table(spark, data_dir, "documents"), vocabulary(), pieces).write.parquet(stored)
+    aligned = spark.read.parquet(stored)
+    links = token_alignment.describe_links(aligned, token_alignment.link_counts(aligned))
+    return links.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; one in three is held out from training, by a checksum of its id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.learn_languages(docs.where(~held_out)))
+    return found.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "bits")
