@@ -10,10 +10,10 @@ done leave the vector.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from tokenizers import Tokenizer
 from tally.llm.byte_pairs import _byte_alphabet
 from tally.llm.word_hashes import slices
 
-LANE_BYTES = 512  # longer documents are merged from several places at once
-SLICE_BYTES = 1 << 20
-KNOWN_CHUNKS = 150_000  # chunks whose tokens a worker remembers; then it starts afresh
+LANE_BYTES = 256  # longer documents are merged from several places at once
+SLICE_BYTES = 1 << 18
+KNOWN_CHUNKS = 100_000  # chunks whose tokens a worker remembers; then it starts afresh
 
 # Neither tokenizer joins a character that isn't white space with a space after it.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
@@ -62,13 +62,33 @@ class TokenizerPair:
         self.unlike: set[str] = set()  # chunks whose tokens don't spell them
 
     def learn(self, chunks: list[str]) -> None:
-        """Encode chunks that are not known yet."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)]
-        for chunk, a, b in zip(chunks, ids_a, self.b.encode(chunks, num_threads=1), strict=True):
-            self.known_a[chunk], self.known_b[chunk] = np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
-            spelt = (" " + chunk).encode()
-            if b"".join([self.bytes_a[i] for i in a]) != spelt or b"".join([self.bytes_b[i] for i in b]) != spelt:
-                self.unlike.add(chunk)
+        """Encode chunks that are not known yet, many at a time where their borders can't be mistaken."""
+        plain = [c for c in chunks if c == c.strip() and "▁" not in c]
+        for at in range(0, len(plain), 50_000):
+            self._learn(plain[at : at + 50_000])
+        for chunk in set(chunks).difference(plain):
+            self._learn([chunk])
+
+    def _learn(self, chunks: list[str]) -> None:
+        texts = [" ".join(chunks[k : k + 64]) for k in range(0, len(chunks), 64)]
+        spelt = [(" " + c).encode() for c in chunks]
+        found = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)], self.b.encode(texts, num_threads=1)
+        flat = [list(chain.from_iterable(ids)) for ids in found]
+        whole = b"".join(spelt)
+        if any(b"".join(map(tokens.__getitem__, ids)) != whole for ids, tokens in zip(flat, (self.bytes_a, self.bytes_b), strict=True)):
+            if len(chunks) == 1:
+                self.unlike.add(chunks[0])
+                self.known_a[chunks[0]] = self.known_b[chunks[0]] = b""
+            else:
+                for chunk in chunks:
+                    self._learn([chunk])
+            return
+        ends = np.cumsum([len(c) for c in spelt])
+        for ids, sizes, known in zip(flat, (self.sizes_a, self.sizes_b), (self.known_a, self.known_b), strict=True):
+            ids = np.array(ids, "<u4")
+            cuts = (4 * np.searchsorted(np.cumsum(sizes[ids]), ends) + 4).tolist()
+            packed = ids.tobytes()
+            known.update(zip(chunks, (packed[i:j] for i, j in zip([0, *cuts], cuts)), strict=True))
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Token ids of A and of B for each text; none if the text is empty or its tokens don't spell it."""
@@ -168,6 +188,13 @@ def _column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), first
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of bounded size; a longer document stands alone."""
+    sizes = batch.column("a_ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    for i, j in slices(np.concatenate([[0], np.cumsum(sizes)]), SLICE_BYTES):
+        yield batch.slice(i, j - i)
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Every link of a batch as one number, its A id before its B id, and where each row's begin."""
     (a_ids, _), (b_ids, _), (a_sizes, first), (b_sizes, _) = (_column(batch, c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
@@ -182,7 +209,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_parts, batches)):
             new, times = np.unique(_links(batch)[0], return_counts=True)
             links, at = np.unique(np.concatenate([links, new]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([counts, times]), len(links)).astype(np.int64)
@@ -226,20 +253,17 @@ def describe_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, top, ids = shared.value
         names = None
-        for whole in batches:
-            sizes = whole.column("a_ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            for i, j in slices(np.concatenate([[0], np.cumsum(sizes)]), SLICE_BYTES // 4):
-                batch = whole.slice(i, j - i)
-                mine, first = _links(batch)
-                highest = max((int(_column(batch, c)[0].max(initial=0)) for c in ("a_ids", "b_ids")))
-                if names is None or highest >= names.shape[1]:
-                    names = np.array([[f"{k}{mark}" for k in range(max(ids, highest + 1))] for mark in ",|;"], dtype=object)
-                count = counts[np.searchsorted(links, mine)] if len(mine) else mine
-                best = count == top[mine & 0xFFFFFFFF]
-                n, (n_best, total) = np.diff(first), (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (best, count))
-                yield pa.RecordBatch.from_pydict({
-                    "id": batch.column("id"), "n_a": np.diff(_column(batch, "a_ids")[1]), "n_b": np.diff(_column(batch, "b_ids")[1]),
-                    "n_groups": n, "n_links": n, "n_best": n_best, "count_sum": total, "groups": _listing(batch, names)})
+        for batch in chain.from_iterable(map(_parts, batches)):
+            mine, first = _links(batch)
+            highest = max(int(_column(batch, c)[0].max(initial=0)) for c in ("a_ids", "b_ids"))
+            if names is None or highest >= names.shape[1]:
+                names = np.array([[f"{k}{mark}" for k in range(max(ids, highest + 1))] for mark in ",|;"], dtype=object)
+            count = counts[np.searchsorted(links, mine)] if len(mine) else mine
+            best = count == top[mine & 0xFFFFFFFF]
+            n, (n_best, total) = np.diff(first), (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (best, count))
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "n_a": np.diff(_column(batch, "a_ids")[1]), "n_b": np.diff(_column(batch, "b_ids")[1]),
+                "n_groups": n, "n_links": n, "n_best": n_best, "count_sum": total, "groups": _listing(batch, names)})
 
     numbers = ", ".join(f"{c} long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
     return aligned.select("id", "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, f"id long, {numbers}, groups string")
