@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # The word pattern that byte-level vocabularies of this kind were made with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 500_000  # words whose tokens a worker remembers; then it starts afresh
+KNOWN_WORDS = 150_000  # words whose tokens a worker remembers; then it starts afresh
 KNOWN_PAIRS = 2_000_000
 SHORT_WORD = 64  # words of at most so many bytes are merged side by side
 HEAD = 4

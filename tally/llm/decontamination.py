@@ -290,7 +290,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             for batch in batches:
                 data, offsets = text_buffers(batch.column("text"))
                 ids, found = batch.column("id").to_pylist(), []
-                for i, j in slices(offsets, 1 << 23):
+                for i, j in slices(offsets, 1 << 20):
                     part = plain_words(data, offsets[i : j + 1])
                     found += [(ids[i + row], *leak) for row, *leak in index.leaks(part.hashes, part.first)]
                 columns = [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
