@@ -89,3 +89,27 @@ def is_blank_line(line: Column | str) -> Column:
     """True for an empty line or one holding only spaces, tabs and form feeds."""
     line = F.col(line) if isinstance(line, str) else line
     return line.rlike("\\A[ \t\f]*\\z")
+
+
+GROUP = 3  # letters by which words are looked up for a pattern
+
+
+def letter_groups(word: Column) -> Column:
+    """The different runs of GROUP characters in `word`."""
+    last = F.length(word) - (GROUP - 1)
+    groups = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: F.substring(word, at, F.lit(GROUP)))
+    return F.when(last >= 1, F.array_distinct(groups)).otherwise(F.array())
+
+
+def required_letters(pattern: Column) -> Column:
+    """GROUP characters that every match of the regular expression holds; NULL if none are sure.
+
+    Looks only at what stands outside of character classes and repeats.
+    Patterns with groups, alternatives or escapes are taken to require nothing.
+    """
+    gap, times = "\x00", "(?:[*?]|\\{[^}]*\\})[+?]?"
+    text = F.regexp_replace(pattern, f"(?s)\\[\\^?\\]?[^\\]]*\\](?:\\+|{times})*", gap)
+    text = F.regexp_replace(text, f"(?s).{times}", gap)  # may occur no time at all
+    text = F.regexp_replace(text, "[+.^$]", gap)  # what is repeated stays once
+    sure = F.regexp_extract(text, f"[^{gap}]{{{GROUP}}}", 0)
+    return F.when(~pattern.rlike("[()|\\\\]") & (sure != ""), sure)

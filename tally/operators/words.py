@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tally.functions.text import (delimiter_tokens, first_char, full_match,
+from tally.functions.text import (delimiter_tokens, first_char, full_match, lines,
                                   non_blank_characters, tokens)
+from tally.session import ensure_checkpoint_dir
 
 # First-character buckets of a word: 0 'a'/'A', 1 'e'/'E', 2 'i'/'I', 3 'o'/'O',
 # 4 'u'/'U'; everything else (consonants, digits, quotes, accented vowels) is 5.
@@ -167,3 +168,34 @@ def approx_distinct_words(df: DataFrame, text: str = "body", lg_k: int = 16) ->
     """
     words = explode_tokens(df, text)
     return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("words_est"))
+
+
+def neighbour_pairs(df: DataFrame, text: str = "body") -> DataFrame:
+    """(first_word, second_word, n): how often two tokens follow each other within a line."""
+    words = df.select(F.explode(lines(F.col(text))).alias("line")).select(tokens(F.col("line")).alias("words")).where(F.size("words") > 1)
+    pairs = F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first_word"), F.expr("slice(words, 2, size(words) - 1)").alias("second_word"))
+    return words.select(F.inline(pairs)).toDF("first_word", "second_word") \
+        .groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def significant_pairs(pairs: DataFrame, least_count: int = 2, least_score: float = 10.83) -> DataFrame:
+    """Pairs that occur more often than independent words would: `pairs` plus the log-likelihood ratio `score`.
+
+    10.83 leaves one chance pair in a thousand.  Words are totalled over the
+    counted pairs, and rare pairs go before the totals are looked up, so a very
+    common word brings one row per partner, not one per occurrence.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.checkpoint()
+    total = F.lit(float(pairs.agg(F.sum("n")).first()[0] or 0))
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("b"))
+    n, a, b = F.col("n").cast("double"), F.col("a"), F.col("b")
+
+    def cell(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
+
+    score = 2 * (cell(n, a * b / total) + cell(a - n, a * (total - b) / total) + cell(b - n, (total - a) * b / total)
+                 + cell(total - a - b + n, (total - a) * (total - b) / total))
+    return pairs.where(F.col("n") >= least_count).join(firsts, "first_word").join(seconds, "second_word") \
+        .where(n > a * b / total).select("first_word", "second_word", "n", score.alias("score")).where(F.col("score") >= least_score)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tally.functions.logs import (address, address_prefix, delay_band, field, ip_bucket, month_bucket,
                                   strip_trailing_cr, written_instant)
 from tally.operators import logs as L
+from tally.operators.breaks import level_breaks
+from tally.operators.ranges import narrowest_range
 from tally.operators.ranking import top_k
 from tally.session import new_job_dir
 from tally.sources.sinks import read_buckets, write_buckets, write_report
@@ -158,6 +160,13 @@ def user_session_job(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
         F.count_distinct("ip").alias("addresses")).drop("visit")
 
 
+def traffic_break_job(spark: SparkSession, data_dir: str, penalty: float = 30.0) -> DataFrame:
+    """(source_host, broke_at, level_before, level_after): hours at which a server's traffic lastingly changed its level."""
+    hourly = access_log(spark, data_dir).groupBy("source_host", F.date_trunc("hour", "received_at").alias("hour")) \
+        .agg(F.count_distinct("line_id").alias("entries"))
+    return level_breaks(hourly, "source_host", "hour", "entries", penalty)
+
+
 # ---------------------------------------------------------------- jobs writing outputs
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -176,6 +185,20 @@ def ip_prefix_split_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_buckets(spark, f"{out}/output")
 
 
+def address_range_split_job(spark: SparkSession, data_dir: str, ranges: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """(address_range, line): distinct log lines, written range by range and sorted by line within each.
+
+    ranges: column `address_range`, nested ranges of any length and number.  A
+    line goes to the narrowest one that holds its address, NULL if none does.
+    """
+    out = _out(spark, out_dir, "address_range_split")
+    lines = L.distinct_lines(access_log(spark, data_dir)).withColumn("address", address(F.col("line")))
+    routed = narrowest_range(lines, ranges).select("address_range", "line")
+    routed.repartitionByRange("address_range", "line").sortWithinPartitions("address_range", "line") \
+        .write.mode("errorifexists").parquet(f"{out}/output")
+    return spark.read.parquet(f"{out}/output")
+
+
 def month_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     distinct: bool = True, on_error: str = "other") -> DataFrame:
     """Write distinct log lines into thirteen outputs by written month, each sorted.

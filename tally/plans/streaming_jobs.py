@@ -16,6 +16,7 @@ from tally.sources.catalog import catalog_tables
 from tally.sources.sinks import read_buckets
 from tally.sources.tables import read_table, table_path
 from tally.streaming import jobs as S
+from tally.streaming.visits import follow_visits, open_visits
 
 
 def _layout(spark: SparkSession, out_dir: str | None, name: str) -> S.StreamLayout:
@@ -58,3 +59,15 @@ def streaming_bulk_load_job(spark: SparkSession, data_dir: str, out_dir: str | N
     S.continuous_load(lines, tables, layout)
     loans = tables["loans"]
     return spark.read.parquet(f"{layout.output}/tables/loans").select("batch", *loans.column_names)
+
+
+def streaming_user_session_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               bytes_per_batch: int | None = None) -> DataFrame:
+    """(user_name, started_at, ended_at, entries): visits followed as the access log streams in.
+
+    Finished visits are delivered on the way; the result adds those still open
+    where the log ends.  Entries that came too late are written apart.
+    """
+    layout = _layout(spark, out_dir, "streaming_user_session")
+    follow_visits(S.read_stream(spark, table_path(data_dir, "access_lines"), bytes_per_batch=bytes_per_batch), layout)
+    return spark.read.parquet(f"{layout.output}/visits").union(open_visits(spark, layout))

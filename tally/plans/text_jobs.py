@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.text import LINE_BREAK, delimiter_tokens, full_match, is_blank_line, tokens
+from tally.functions.text import LINE_BREAK, delimiter_tokens, full_match, is_blank_line, letter_groups, required_letters, tokens
 from tally.operators import words as W
 from tally.operators.ranking import rank_rows, top_k
 from tally.operators.sketches import heavy_hitters
@@ -150,9 +150,10 @@ def repeated_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, word, n) for every saved term and pattern search, in one pass.
 
-    Words are counted once per delimiter set.  Terms then join on the word, and
-    patterns are tested on each distinct word of their set.  NULL delimiters
-    mean whitespace for term searches and a single space for pattern searches.
+    Words are counted once per delimiter set.  Terms then join on the word.  A
+    pattern is tested on the distinct words that hold three letters it requires,
+    and on all of its set only if it requires none.  NULL delimiters mean
+    whitespace for term searches and a single space for pattern searches.
     """
     kind = F.col("kind")
     known = F.when(kind.isin("term", "regex"), kind).otherwise(
@@ -174,8 +175,13 @@ def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = requests.join(numbered, requests["delimiters"].eqNullSafe(numbered["delimiters"])) \
         .select(F.col("request_id").cast("bigint").alias("request_id"), "kind", "pattern", "set_id")
     terms = counts.join(asked.where("kind = 'term'").withColumnRenamed("pattern", "word"), ["set_id", "word"])
-    patterns = counts.join(asked.where("kind = 'regex'"), "set_id").where(full_match("word", F.col("pattern")))
-    return terms.select("request_id", "word", "n").union(patterns.select("request_id", "word", "n"))
+    patterns = asked.where("kind = 'regex'").withColumn("letters", required_letters(F.col("pattern")))
+    by_letters = counts.withColumn("letters", F.explode(letter_groups(F.col("word")))).join(patterns, ["set_id", "letters"])
+    by_set = counts.join(patterns.where("letters is null"), "set_id")
+    for candidates in (by_letters, by_set):
+        terms = terms.select("request_id", "word", "n").union(
+            candidates.where(full_match("word", F.col("pattern"))).select("request_id", "word", "n"))
+    return terms
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,15 +204,16 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def text_file_scan_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(file_name, lines, words, chars): write the corpus as text, one folder per file, and measure what was written.
 
-    Blocks keep their order and their own line breaks.
+    Blocks keep their order; all line breaks become LF.
     """
     path = f"{_out(spark, out_dir, 'text_files')}/output"
     # The writer ends every block with a line break, so the block's own last one goes.
-    text = F.regexp_replace("body", f"(?:{LINE_BREAK})\\z", "")
-    texts = blocks(spark, data_dir).where("body <> ''").select("file_name", "block_no", text.alias("value"))
-    texts.repartitionByRange("file_name", "block_no").sortWithinPartitions("file_name", "block_no") \
-        .select("file_name", "value").write.mode("errorifexists").partitionBy("file_name").text(path)
-    return text_scan(spark, path, folders="file_name string").groupBy("file_name").agg(
+    text = F.regexp_replace(F.regexp_replace("body", LINE_BREAK, "\n"), "\n\\z", "")
+    # A folder can't have an empty name, so every name follows a sign.
+    texts = blocks(spark, data_dir).where("body <> ''").select(F.concat(F.lit("+"), "file_name").alias("folder"), "block_no", text.alias("value"))
+    texts.repartitionByRange("folder", "block_no").sortWithinPartitions("folder", "block_no") \
+        .select("folder", "value").write.mode("errorifexists").partitionBy("folder").text(path)
+    return text_scan(spark, path, folders="folder string").groupBy(F.expr("substring(folder, 2)").alias("file_name")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.size(tokens("line"))).alias("words"), F.sum(F.length("line")).alias("chars"))
 
 
