@@ -10,7 +10,7 @@ keeps the blocks on the content side.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,7 +24,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
 # Elements without visible text.
-HIDDEN = frozenset("head script style noscript template title textarea select iframe object svg canvas audio video annotation annotation-xml datalist".split())
+HIDDEN = frozenset("head script style noscript template title textarea select iframe object svg canvas audio video annotation annotation-xml datalist button".split())
 # What a head may hold; anything else ends it, as its closing tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,16 +42,24 @@ BY_NAME = re.compile(
     r"recommend\w*|newsletter|subscri\w*|signup|login|search|pagination|pager|toolbar|copyright|legal|disclaimer)(?:$|[\s_-])"
     r"|(?:^|\s)(?:site|page|top|global)?[_-]?header(?:$|\s)", re.I)
 NAMED = -9.0
+BY_READERS = re.compile(r"comment|repl(?:y|ies)|disqus|respond", re.I)
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|no|with)-\S+", re.I)  # says what else the page has, not what the element is
+WRAPPER_SHARE = 0.7  # an element with so much of the page's text isn't one of its margins, whatever its name
 SMOOTH, SAME_PARENT = 0.3, 0.15
 _SPACE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
-    """Collects [text pieces, link characters, parent number, score of the surroundings, element] per block."""
+    """Collects [text pieces, link characters, parent number, score of the surroundings, element, telling names] per block.
+
+    A telling name is the number of an element around the block whose class, id or role speaks of boilerplate.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, float, int, bool]] = []  # element, score, number, inside an article
+        self.open: list[tuple[str, float, int, bool, tuple[int, ...]]] = []  # element, score, number, inside an article, telling names
+        self.wrappers: set[int] = set()  # elements with a telling name that hold the article
+        self.by_readers: set[int] = set()
         self.blocks: list[list] = []
         self.hidden = self.links = self.count = 0
         self.fresh = True
@@ -69,16 +77,20 @@ class _Blocks(HTMLParser):
             self._close({"p"}, {"article", "div", "section", "td", "th", "li", "blockquote", "body", "button"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        _, score, _, inside = self.open[-1] if self.open else ("", 0.0, 0, False)
+        _, score, _, inside, names = self.open[-1] if self.open else ("", 0.0, 0, False, ())
+        self.count += 1
+        if tag in ("article", "main"):
+            self.wrappers.update(names)
         if tag not in PAGE_PARTS or not inside:
             score += BY_ELEMENT.get(tag, 0.0)
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and tag not in ("body", "html", "article", "main") and BY_NAME.search(value):
-                score += NAMED
+            if name in ("class", "id", "role") and value and tag not in ("body", "html", "article", "main") and BY_NAME.search(LAYOUT.sub("", value)):
+                names += (self.count,)
+                if BY_READERS.search(value):
+                    self.by_readers.add(self.count)
             elif name == "hidden" or name == "style" and value and "display:none" in value.replace(" ", ""):
                 score += 2 * NAMED
-        self.count += 1
-        self.open.append((tag, score, self.count, inside or tag in ("article", "main")))
+        self.open.append((tag, score, self.count, inside or tag in ("article", "main"), names))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -119,10 +131,10 @@ class _Blocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            parent = next((o for o in reversed(self.open) if o[0] in BLOCKS), ("", 0.0, 0, False))
+            parent = next((o for o in reversed(self.open) if o[0] in BLOCKS), ("", 0.0, 0, False, ()))
             above = next((o[2] for o in reversed(self.open) if o[0] in BLOCKS and o[2] != parent[2]), 0)
-            score = self.open[-1][1] if self.open else 0.0
-            self.blocks.append([[], 0, above, score, parent[0]])
+            score, names = (self.open[-1][1], self.open[-1][4]) if self.open else (0.0, ())
+            self.blocks.append([[], 0, above, score, parent[0], names])
             self.fresh = False
         if self.blocks:
             self.blocks[-1][0].append(data)
@@ -193,16 +205,23 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     blocks = [(text, *rest) for pieces, *rest in parser.blocks if (text := _SPACE.sub(" ", "".join(pieces)).strip())]
+    held: Counter[int] = Counter()
+    for text, *_, names in blocks:
+        held.update(dict.fromkeys(names, len(text)))
+    most = WRAPPER_SHARE * sum(len(b[0]) for b in blocks)
+    wrappers = (parser.wrappers | {name for name, chars in held.items() if chars >= most}) - parser.by_readers
     edges: dict[tuple[int, int], float] = {}
     last: dict[int, int] = {}
-    for k, (_, _, parent, _, _) in enumerate(blocks):
+    for k, (_, _, parent, *_) in enumerate(blocks):
         if k:
             edges[k - 1, k] = SMOOTH
         if parent in last:
             pair = (last[parent], k)
             edges[pair] = edges.get(pair, 0.0) + SAME_PARENT
         last[parent] = k
-    kept = minimum_cut([block_score(*b[:2], b[3], b[4]) for b in blocks], edges)
+    scores = [block_score(text, links, around + NAMED * sum(n not in wrappers for n in names), element)
+              for text, links, _, around, element, names in blocks]
+    kept = minimum_cut(scores, edges)
     return "\n".join(b[0] for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

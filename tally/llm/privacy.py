@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.session import ensure_checkpoint_dir
@@ -28,6 +28,7 @@ PATTERNS = {
 }
 # What a text must contain for the pattern to be worth trying.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+ANY_CASE = "~"  # no part of a word
 WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 NEAR_CHARS = 60  # how far from an identifier words are scored
@@ -111,7 +112,7 @@ def _row_key(id_col: str, text_col: str) -> Column:
 
 def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     disclosure: float = DISCLOSURE) -> DataFrame:
-    """Words that tell too much about an identifier of their document: (row_key, words), in lower case.
+    """Words that tell too much about an identifier of their document: (row_key, words).
 
     found: the result of `find_identifiers`.  A word's disclosure of an
     identifier is log(P(identifier | word) / P(identifier)) over the
@@ -121,8 +122,10 @@ def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "t
     at random, so a single meeting counts for less than several, and for more
     the larger the corpus is.  Copies of one text are a single meeting.
 
-    Words are scored near identifiers, as written there; they are returned for
-    every document that holds both the identifier and the word, however far apart.
+    Words are scored near identifiers, as written there.  A word that stays
+    telling when its most common spelling is counted is meant in any case, and
+    returned as ANY_CASE and its lower case: Kim, but not Will.  Every document
+    with an identifier gets all words that tell about it, wherever they stand.
     """
     ensure_checkpoint_dir(found.sparkSession)
     text, span = F.col(text_col), F.col("span")
@@ -142,16 +145,22 @@ def revealing_words(found: DataFrame, id_col: str = "doc_id", text_col: str = "t
     corpus = found.select(F.explode(F.array_distinct(_words(_blanked(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = found.agg(F.greatest(F.count("*"), F.lit(2)).alias("n_all"))
     share = F.least(F.lit(1 / 1.5), F.col("n_entity") / F.col("n_all"))
-    given = (F.col("n_contexts") + share) / (F.col("n_contexts") * F.greatest(F.lit(1.0), F.col("n_term") / F.col("n_both")) + 1)
-    telling = (together.join(entities, "entity").join(corpus, "term").join(F.broadcast(total))
-               .where(1 - F.log(given) / F.log(share) >= disclosure).select("entity", F.lower("term").alias("word")).distinct())
-    words = holders.select("row_key", F.explode(F.array_distinct(_words(F.lower("blanked")))).alias("word"))
-    return (words.join(telling, "word").join(mentions.select("row_key", "entity"), ["row_key", "entity"], "left_semi")
-            .groupBy("row_key").agg(F.collect_set("word").alias("words")))
+
+    def tells(n_term: str) -> Column:
+        given = (F.col("n_contexts") + share) / (F.col("n_contexts") * F.greatest(F.lit(1.0), F.col(n_term) / F.col("n_both")) + 1)
+        return 1 - F.log(given) / F.log(share) >= disclosure
+
+    spelt = corpus.withColumn("n_any_case", F.max("n_term").over(Window.partitionBy(F.lower("term"))))
+    word = F.when(tells("n_any_case"), F.concat(F.lit(ANY_CASE), F.lower("term"))).otherwise(F.col("term"))
+    # Documents meet the words of their identifiers, so no task gathers all documents with a common word.
+    telling = (together.join(entities, "entity").join(spelt, "term").join(F.broadcast(total))
+               .where(tells("n_term")).groupBy("entity").agg(F.collect_set(word).alias("words")))
+    return (mentions.select("row_key", "entity").distinct().join(telling, "entity")
+            .groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words")))
 
 
 def _places(text: Column, words: Column) -> Column:
-    """Spans of all places in `text` where one of `words` (lower case) stands."""
+    """Spans of all places in `text` where one of `words`, as `revealing_words` returns them, stands."""
     # Pieces end where a word ends.
     pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE_CHARS}}}+[\p{{L}}\p{{M}}\p{{N}}]*+"), F.lit(0))
     parts = lambda piece: F.split(piece, r"(?<![\p{L}\p{M}\p{N}])(?=[\p{L}\p{M}\p{N}])|(?<=[\p{L}\p{M}\p{N}])(?![\p{L}\p{M}\p{N}])")
@@ -161,13 +170,15 @@ def _places(text: Column, words: Column) -> Column:
         def step(seen: Column, part: Column) -> Column:
             end = seen["at"] + F.length(part)
             span = F.struct(seen["at"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), end.alias("end"), part.alias("value"))
-            return F.struct(end.alias("at"), F.when(F.array_contains(sought, F.lower(part)), F.concat(seen["found"], F.array(span)))
+            told = F.array_contains(sought, part) | F.array_contains(sought, F.concat(F.lit(ANY_CASE), F.lower(part)))
+            return F.struct(end.alias("at"), F.when(told, F.concat(seen["found"], F.array(span)))
                             .otherwise(seen["found"]).alias("found"))
         return F.aggregate(parts(piece), F.struct(offset.alias("at"), none.alias("found")), step, lambda seen: seen["found"])
 
     ends = F.aggregate(pieces, F.array(F.lit(0)), lambda done, piece: F.concat(done, F.array(F.element_at(done, -1) + F.length(piece))))
+    spellings = lambda piece: F.concat(_words(piece), F.transform(_words(F.lower(piece)), lambda w: F.concat(F.lit(ANY_CASE), w)))
     placed = F.zip_with(pieces, ends, lambda piece, offset: F.struct(
-        piece.alias("piece"), offset.alias("offset"), F.array_intersect(words, _words(F.lower(piece))).alias("sought")))
+        piece.alias("piece"), offset.alias("offset"), F.array_intersect(words, spellings(piece)).alias("sought")))
     some = F.filter(placed, lambda p: F.size(p["sought"]) > 0)
     return F.flatten(F.transform(some, lambda p: within(p["offset"], p["piece"], p["sought"])))
 
@@ -181,9 +192,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = find_identifiers(docs, text_col)
     empty = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
-    joined = found.withColumn("row_key", _row_key(id_col, text_col)).join(revealing_words(found, id_col, text_col), "row_key", "left")
-    places = F.when(F.col("words").isNotNull(), _places(_blanked(F.col(text_col)), F.col("words"))).otherwise(empty)
-    return joined.withColumn("terms", places).drop("row_key", "words")
+    telling = revealing_words(found, id_col, text_col).toDF("_row_key", "_telling")
+    joined = found.withColumn("_row_key", _row_key(id_col, text_col)).join(telling, "_row_key", "left")
+    places = F.when(F.col("_telling").isNotNull(), _places(_blanked(F.col(text_col)), F.col("_telling"))).otherwise(empty)
+    return joined.withColumn("terms", places).drop("_row_key", "_telling")
 
 
 def listed(spans: Column) -> Column:

@@ -261,3 +261,23 @@ def test_minimum_cut_equals_brute_force():
             return sum(abs(s) for s, side in zip(scores, sides) if (s > 0) != bool(side)) + sum(w for (a, b), w in edges.items() if sides[a] != sides[b])
 
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(min(map(cost, itertools.product((0, 1), repeat=n))))
+
+
+def test_telling_words_are_hidden_as_written_and_columns_may_clash(spark):
+    # Names and addresses made up for the test.
+    rows = [(i, "they will come and will go " + prose(i, 5), "x", "y") for i in range(1500)]
+    rows += [(2000 + i, f"{prose(i, 3)} Ask Will, w@q.example {prose(i + 9, 4)} and he will answer", "x", "y") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, words string, row_key string")
+    found = privacy.find_personal_data(docs).where("doc_id >= 2000").collect()
+    assert {s.value for r in found for s in r.terms} >= {"Will"}
+    assert all("will" not in {s.value for s in r.terms} and (r.words, r.row_key) == ("x", "y") for r in found)
+
+
+def test_wrappers_with_telling_names_keep_the_article():
+    article = "<h1>A long title</h1>" + "<p>This is a fairly long paragraph of the article, longer than what the margins say.</p>" * 3
+    margins = '<div class="sidebar"><p>Subscribe to our letter today, it is free of charge</p></div><div class="ads">Buy now</div>'
+    for name in ("content has-sidebar", "no-sidebar", "post related-work", "legal", "widget-area"):
+        for inner in (article, f"<article>{article}</article>"):
+            text = main_text.main_text(f'<body><nav><a href="/">Home</a></nav><div class="{name}">{inner}</div>{margins}</body>')
+            assert text.startswith("A long title\nThis is a fairly") and text.endswith("what the margins say.") and "Subscribe" not in text
+    assert main_text.main_text("<p>some<button>Press</button> words of the article stand here, and more</p>").startswith("some words")
