@@ -45,9 +45,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and the words that give it away, by their kind; n_chars follows the new text."""
-    found = privacy.find_personal_data(docs)
+    # Other columns travel in one of their own, whatever their names.
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    found = privacy.find_personal_data(docs.select("doc_id", "text", others))
     text = privacy.generalised(F.col("text"), F.array_sort(F.concat("identifiers", "terms")))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    hidden = found.select("doc_id", text.alias("text"), "others.*")
+    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
