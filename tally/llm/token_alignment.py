@@ -130,37 +130,23 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, first: np.ndarray) -> tu
         a, b = a + (end_a <= end_b), b + (end_b <= end_a)
 
 
-def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values, pa.int32()))
-
-
 def _offsets(rows: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
 
 
-_PAIRS: dict[int, TokenizerPair] = {}
-
-
-def _tokenizers(files: tuple[str, bytes]) -> TokenizerPair:
-    """One pair per worker process and files."""
-    if hash(files) not in _PAIRS:
-        _PAIRS[hash(files)] = TokenizerPair(*files)
-    return _PAIRS[hash(files)]
-
-
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts with both tokenizers and cut the tokens into groups.
 
     byte_level, pieces: content of the tokenizer files.  Returns one row per
-    row of `docs`: (id, a_ids, b_ids, a_sizes, b_sizes), all but id arrays.  Group g takes the next a_sizes[g]
-    tokens of a_ids and b_sizes[g] tokens of b_ids; its last two are linked.
+    row of `docs`: (id, a_tokens, b_tokens), arrays of token ids in order.  The
+    last token of every group stands as -1 - id; these two are linked.
     Null and empty texts have no tokens, nor have texts that the tokens of A
     or B don't spell.  Ids may be null or repeat; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _tokenizers(shared.value)
+        pair = TokenizerPair(*shared.value)  # not kept: the process may live on with other work
         for batch in batches:
             column = batch.column("text").fill_null("")
             sizes = np.concatenate([[0], np.cumsum(pa.compute.binary_length(column).to_numpy(zero_copy_only=False))])
@@ -170,35 +156,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
                 flat_a, flat_b = np.concatenate(a), np.concatenate(b)
                 ends_a, ends_b = np.cumsum(pair.sizes_a[flat_a]), np.cumsum(pair.sizes_b[flat_b])
                 cut_a, cut_b = common_ends(ends_a, ends_b, np.append(0, ends_a)[first_a])
-                columns = [batch.column("id").slice(i, j - i), _lists(flat_a, first_a), _lists(flat_b, first_b)]
-                for cut, first in ((cut_a, first_a), (cut_b, first_b)):
-                    at = np.flatnonzero(cut)
-                    columns.append(_lists(np.diff(at, prepend=-1), np.searchsorted(at, first)))
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
-        pair.forget()  # the process may live on with other work
+                lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(np.where(cut, -1 - ids.astype(np.int32), ids), pa.int32()))
+                         for ids, cut, first in ((flat_a, cut_a, first_a), (flat_b, cut_b, first_b))]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), *lists], names=["id", "a_tokens", "b_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>")
-
-
-def _column(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each row's begin."""
-    column = batch.column(name)
-    first = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), first
-
-
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of bounded size; a longer document stands alone."""
-    sizes = batch.column("a_ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    for i, j in slices(np.concatenate([[0], np.cumsum(sizes)]), SLICE_BYTES):
-        yield batch.slice(i, j - i)
-
-
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Every link of a batch as one number, its A id before its B id, and where each row's begin."""
-    (a_ids, _), (b_ids, _), (a_sizes, first), (b_sizes, _) = (_column(batch, c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    return (a_ids[np.cumsum(a_sizes) - 1] << 32) | b_ids[np.cumsum(b_sizes) - 1], first
+    return rows.mapInArrow(run, "id long, a_tokens array<int>, b_tokens array<int>")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -207,30 +170,31 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     Of two linked tokens one is the end of the other, so there are never more
     rows than all tokens of both vocabularies have bytes, whatever the corpus.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in chain.from_iterable(map(_parts, batches)):
-            new, times = np.unique(_links(batch)[0], return_counts=True)
-            links, at = np.unique(np.concatenate([links, new]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([counts, times]), len(links)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"a_id": links >> 32, "b_id": links & 0xFFFFFFFF, "links": counts})
-
-    per_task = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, "a_id long, b_id long, links long")
-    return per_task.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
-
-
-def _listing(batch: pa.RecordBatch, names: np.ndarray) -> list[str]:
-    """The groups of each document as text: `a1,a2|b1;a3|b2,b3`."""
-    (a_ids, first_a), (b_ids, first_b), (a_sizes, first), (b_sizes, _) = (_column(batch, c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    # names holds every id followed by a comma, a bar and a semicolon.
-    ids, kinds = np.empty(len(a_ids) + len(b_ids), np.int64), np.zeros(len(a_ids) + len(b_ids), np.int64)
-    last_a, last_b = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    at_a = np.arange(len(a_ids)) + np.repeat(last_b - b_sizes, a_sizes)
-    at_b = np.arange(len(b_ids)) + np.repeat(last_a, b_sizes)
-    ids[at_a], ids[at_b] = a_ids, b_ids
-    kinds[at_a[last_a - 1]], kinds[at_b[last_b - 1]] = 1, 2
-    parts = names[kinds, ids].tolist()
-    cuts = (first_a + first_b).tolist()
+    last = [F.filter(c, lambda token: token < 0).alias(c) for c in ("a_tokens", "b_tokens")]
+    pairs = aligned.select(*last).select(F.inline(F.arrays_zip("a_tokens", "b_tokens"))).toDF("a", "b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("links")).select((-1 - F.col("a")).alias("a_id"), (-1 - F.col("b")).alias("b_id"), "links")
+
+
+class _Groups:
+    """The tokens of one side of a batch, and where groups and documents end."""
+
+    def __init__(self, column: pa.Array):
+        tokens = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.first = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        self.last = tokens < 0
+        self.ids = np.where(self.last, -1 - tokens, tokens)
+        self.ends = np.flatnonzero(self.last) + 1
+        self.group = np.cumsum(self.last) - self.last  # of every token
+
+
+def _listing(a: _Groups, b: _Groups, names: np.ndarray) -> list[str]:
+    """The groups of each document as text: `a1,a2|b1;a3|b2,b3`; names holds every id followed by a comma, a bar and a semicolon."""
+    ids, marks = np.empty(len(a.ids) + len(b.ids), np.int64), np.zeros(len(a.ids) + len(b.ids), np.int64)
+    at_a = np.arange(len(a.ids)) + np.append(0, b.ends)[a.group]
+    at_b = np.arange(len(b.ids)) + a.ends[b.group]
+    ids[at_a], ids[at_b] = a.ids, b.ids
+    marks[at_a[a.last]], marks[at_b[b.last]] = 1, 2
+    parts, cuts = names[marks, ids].tolist(), (a.first + b.first).tolist()
     return ["".join(parts[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
 
 
@@ -253,17 +217,20 @@ def describe_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, top, ids = shared.value
         names = None
-        for batch in chain.from_iterable(map(_parts, batches)):
-            mine, first = _links(batch)
-            highest = max(int(_column(batch, c)[0].max(initial=0)) for c in ("a_ids", "b_ids"))
-            if names is None or highest >= names.shape[1]:
-                names = np.array([[f"{k}{mark}" for k in range(max(ids, highest + 1))] for mark in ",|;"], dtype=object)
-            count = counts[np.searchsorted(links, mine)] if len(mine) else mine
-            best = count == top[mine & 0xFFFFFFFF]
-            n, (n_best, total) = np.diff(first), (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (best, count))
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "n_a": np.diff(_column(batch, "a_ids")[1]), "n_b": np.diff(_column(batch, "b_ids")[1]),
-                "n_groups": n, "n_links": n, "n_best": n_best, "count_sum": total, "groups": _listing(batch, names)})
+        for whole in batches:
+            sizes = whole.column("a_tokens").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for i, j in slices(np.concatenate([[0], np.cumsum(sizes)]), SLICE_BYTES):
+                batch = whole.slice(i, j - i)
+                a, b = (_Groups(batch.column(c)) for c in ("a_tokens", "b_tokens"))
+                highest = max(a.ids.max(initial=0), b.ids.max(initial=0))
+                if names is None or highest >= names.shape[1]:  # some tokens may never be linked
+                    names = np.array([[f"{k}{mark}" for k in range(max(ids, highest + 1))] for mark in ",|;"], dtype=object)
+                mine, first = (a.ids[a.last] << 32) | b.ids[b.last], np.searchsorted(a.ends, a.first, "right")
+                count = counts[np.searchsorted(links, mine)] if len(mine) else mine
+                best = count == top[mine & 0xFFFFFFFF]
+                n, (n_best, total) = np.diff(first), (np.diff(np.concatenate([[0], np.cumsum(x)])[first]) for x in (best, count))
+                yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "n_a": np.diff(a.first), "n_b": np.diff(b.first), "n_groups": n,
+                                                  "n_links": n, "n_best": n_best, "count_sum": total, "groups": _listing(a, b, names)})
 
     numbers = ", ".join(f"{c} long" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    return aligned.select("id", "a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(run, f"id long, {numbers}, groups string")
+    return aligned.select("id", "a_tokens", "b_tokens").mapInArrow(run, f"id long, {numbers}, groups string")

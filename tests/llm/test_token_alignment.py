@@ -45,13 +45,14 @@ def _expected(text: str | None) -> tuple[list[int], list[int], list[tuple[int, i
 
 def test_groups_links_and_counts(spark, files):
     rows = [(i, text, "clashing", 1) for i, text in enumerate(TEXTS)] + [(None, "a", "", 1), (3, "a", "", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, a_ids string, id int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, a_tokens string, id int")
     aligned = token_alignment.align_tokens(docs, *files).checkpoint()
     expected = [_expected(text) for _, text, *_ in rows]
     found = aligned.collect()
     for row, (a, b, cuts) in zip(found, expected, strict=True):
-        assert (row["a_ids"], row["b_ids"]) == (a, b)
-        assert list(zip(np.cumsum(row["a_sizes"]), np.cumsum(row["b_sizes"]), strict=True)) == cuts
+        for tokens, ids, ends in ((row["a_tokens"], a, [i for i, _ in cuts]), (row["b_tokens"], b, [j for _, j in cuts])):
+            assert [t if t >= 0 else -1 - t for t in tokens] == ids
+            assert [k for k, t in enumerate(tokens, 1) if t < 0] == ends
 
     links = Counter((a[i - 1], b[j - 1]) for a, b, cuts in expected for i, j in cuts)
     counts = token_alignment.link_counts(aligned)
