@@ -107,13 +107,17 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a byte-level and a sentencepiece tokenizer cut the documents alike, and how often they link the same tokens."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE), "rb") as f:
         pieces = f.read()
+    # Tokens take several times the room of their texts, so fewer documents than usual go to a Python worker at a time.
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     # The tokens are needed twice: for the counts of the whole corpus, and to look these up.
-    stored = f"{new_job_dir(spark, 'aligned_tokens')}/tokens"
-    token_alignment.align_tokens(read_table(spark, data_dir, "documents"), vocabulary(), pieces).write.parquet(stored)
-    aligned = spark.read.parquet(stored)
+    folder = new_job_dir(spark, "aligned_tokens")
+    token_alignment.align_tokens(read_table(session, data_dir, "documents"), vocabulary(), pieces).write.parquet(f"{folder}/tokens")
+    aligned = session.read.parquet(f"{folder}/tokens")
     links = token_alignment.describe_links(aligned, token_alignment.link_counts(aligned))
-    return links.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    links.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                 F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")).write.parquet(f"{folder}/links")
+    return spark.read.parquet(f"{folder}/links")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
