@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from tally.plans import log_jobs, streaming_jobs, table_jobs, text_jobs, usercode_jobs
+from tally.plans import discovery_jobs, history_jobs, log_jobs, search_jobs, streaming_jobs, table_jobs, text_jobs, usercode_jobs
 
-_MODULES = (text_jobs, log_jobs, table_jobs, usercode_jobs, streaming_jobs)
+_MODULES = (text_jobs, search_jobs, log_jobs, table_jobs, history_jobs, discovery_jobs, usercode_jobs, streaming_jobs)
 _HELPERS = {"blocks", "access_log", "catalog", "export_lines", "loaded", "corpus_word_counts"}
 
 
