@@ -23,14 +23,15 @@ _HELPERS = {"blocks", "access_log", "catalog", "export_lines", "loaded", "corpus
 
 
 def jobs() -> dict:
-    """Public job functions by name."""
+    """Public job functions by name, without those that need another table as an argument."""
     found = {}
     for module in _MODULES:
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
                     and name not in _HELPERS):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "data_dir"]:
+                params = inspect.signature(fn).parameters
+                given = [p.name for p in params.values() if p.default is p.empty]
+                if given == ["spark", "data_dir"]:
                     found[name] = fn
     return found
 
