@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import candidate_blocks, connected_components, pairs_in_task, smallest_linked
+from tally.llm.components import candidate_blocks, connected_components, first_meeting, pairs_in_bin, smallest_linked
 from tally.llm.word_hashes import mix, shingles_of, slices, text_buffers, words_of
 from tally.session import ensure_checkpoint_dir
 
@@ -106,25 +106,32 @@ def _compare(width: int, threshold: float):
     needed = {n: least_matches(n, threshold) for n in range(STEP, len(_FACTORS) + 1, STEP)}
 
     def run(table: pa.Table) -> pa.Table:
-        ids, part, copies = (table.column(c).to_numpy() for c in ("id", "part", "copies"))
+        ids, copies = (table.column(c).to_numpy() for c in ("id", "copies"))
         data, offsets = text_buffers(table.column("text").combine_chunks())
         shingles, first = shingles_of(words_of(data, offsets), width)
-        a, b = pairs_in_task(part, table.column("low")[0].as_py(), table.column("high")[0].as_py())
-        hashes = min_hashes(shingles, first)
+        hashes = np.zeros((len(ids), len(_FACTORS)), dtype=np.uint32)
+        hashes[np.diff(first) > 0] = min_hashes(shingles, first)
+        a, b, task = pairs_in_bin(table)
         matches = np.zeros(len(a), dtype=np.int64)
         for n, least in needed.items():
             matches += (hashes[a, n - STEP : n] == hashes[b, n - STEP : n]).sum(axis=1)
             kept = matches >= least
-            a, b, matches = a[kept], b[kept], matches[kept]
-        links, heads = np.zeros(len(ids), dtype=np.int64), ids
-        if len(a):
-            shared, sizes = shared_counts(shingles, first)
-            both = shared[a, b]
-            alike = both >= threshold * (sizes[a] + sizes[b] - both) - 1e-9
-            a, b = a[alike], b[alike]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            heads = smallest_linked(ids, a, b)
+            a, b, task, matches = a[kept], b[kept], task[kept], matches[kept]
+        new = first_meeting(table, a, b)
+        a, b, task = a[new], b[new], task[new]
+        links, heads = np.zeros(len(ids), dtype=np.int64), ids.copy()
+        bounds = np.append(np.flatnonzero(np.diff(task, prepend=-1)), len(task))
+        for i, j in zip(bounds, bounds[1:]):  # the pairs that are left are verified task by task
+            rows, places = np.unique(np.concatenate([a[i:j], b[i:j]]), return_inverse=True)
+            x, y = places[: j - i], places[j - i :]
+            sets = [shingles[first[r] : first[r + 1]] for r in rows]
+            shared, sizes = shared_counts(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))
+            both = shared[x, y]
+            alike = both >= threshold * (sizes[x] + sizes[y] - both) - 1e-9
+            x, y = rows[x[alike]], rows[y[alike]]
+            np.add.at(links, x, copies[y])
+            np.add.at(links, y, copies[x])
+            heads[rows] = np.minimum(heads[rows], smallest_linked(ids, x, y)[rows])
         linked = links > 0
         return pa.table({"id": ids[linked], "head": heads[linked], "links": links[linked]})
     return run
@@ -140,7 +147,8 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A text of fewer than `width` words has one shingle, all its words.  Null,
     empty and blank texts link with nothing, nor does a row with a null id,
     which keeps a null class.  Documents with equal shingle sets are compared
-    once and count as linked with each other.  Ids are unique longs; other
+    once and count as linked with each other.  Ids are longs; rows repeated
+    under one id count as one document, and each of them is returned.  Other
     columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -148,11 +156,11 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     signed = texts.where("id is not null").mapInArrow(
         _signatures(width), "id long, set_a long, set_b long, bands array<long>").checkpoint()
     sets = signed.groupBy("set_a", "set_b").agg(
-        F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+        F.min("id").alias("rep"), F.countDistinct("id").alias("copies")).checkpoint()
     reps = sets.select(F.col("rep").alias("id"), "copies")
-    entries = signed.join(reps, "id").select("id", F.explode("bands").alias("bucket"))
+    entries = signed.join(reps, "id").dropDuplicates(["id"]).select("id", F.posexplode("bands").alias("slot", "bucket"))
     tasks = candidate_blocks(entries, BLOCK_ROWS).join(reps, "id").join(texts, "id")
-    found = tasks.groupBy("cluster", "low", "high").applyInArrow(
+    found = tasks.groupBy("bin").applyInArrow(
         _compare(width, threshold), "id long, head long, links long").checkpoint()
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("head").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -160,6 +168,6 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .join(classes.withColumnRenamed("id", "rep"), "rep", "left")
               .select("set_a", "set_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "rep").alias("class_id")))
-    known = signed.select("id", "set_a", "set_b").join(by_set, ["set_a", "set_b"]).select("id", "n_links", "class_id")
+    known = signed.select("id", "set_a", "set_b").join(by_set, ["set_a", "set_b"]).groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("class_id").alias("class_id"))
     return (texts.select("id").join(known, "id", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class_id", "id").alias("class_id")))

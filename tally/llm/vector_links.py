@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.components import candidate_blocks, connected_components, pairs_in_task, smallest_linked
+from tally.llm.components import candidate_blocks, connected_components, first_meeting, pairs_in_bin, smallest_linked
 from tally.llm.word_hashes import mix
 from tally.session import ensure_checkpoint_dir
 
@@ -97,13 +97,16 @@ def _compare(threshold: float):
     half, least = least_collisions(threshold)
 
     def run(table: pa.Table) -> pa.Table:
-        ids, part, copies = (table.column(c).to_numpy() for c in ("id", "part", "copies"))
+        ids, copies = (table.column(c).to_numpy() for c in ("id", "copies"))
         links, heads = np.zeros(len(ids), dtype=np.int64), ids.copy()
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        left, right, _ = pairs_in_bin(table)
         for at, unit in _unit_rows(table.column("vector").combine_chunks()):
             lines = np.random.default_rng(unit.shape[1] + 1).standard_normal((unit.shape[1], COUNTED_LINES))
             places = unit @ lines
-            a, b = pairs_in_task(part[at], low, high)
+            place = np.full(len(ids), -1)
+            place[at] = np.arange(len(at))
+            a, b = place[left], place[right]
+            a, b = a[(a >= 0) & (b >= 0)], b[(a >= 0) & (b >= 0)]
             counts = np.zeros(len(a), dtype=np.int64)
             for line in places.T:
                 order = np.argsort(line)
@@ -115,6 +118,8 @@ def _compare(threshold: float):
             a, b = a[counts >= least], b[counts >= least]
             near = np.einsum("ij,ij->i", unit[a], unit[b]) >= threshold
             a, b = at[a[near]], at[b[near]]
+            new = first_meeting(table, a, b)
+            a, b = a[new], b[new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             heads = np.minimum(heads, smallest_linked(ids, a, b))
@@ -132,21 +137,22 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     links, itself included.  Vectors that are null, empty or zero, or that hold
     null or non-finite components, link with nothing; so do vectors of
     different lengths.  Equal vectors are compared once and link with each
-    other.  Ids are unique longs; other columns are ignored.
+    other.  Ids are longs; rows repeated under one id count as one vector, and
+    each of them is returned.  Other columns are ignored.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     usable = rows.where("id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and abs(x) < double('infinity'))")
     # Equal vectors share a digest of their values; adding 0.0 turns -0.0 into 0.0.
     keyed = usable.withColumn("digest", F.sha2(F.concat_ws(",", F.transform("vector", lambda x: (x + F.lit(0.0)).cast("string"))), 256))
-    sets = keyed.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+    sets = keyed.groupBy("digest").agg(F.min("id").alias("rep"), F.countDistinct("id").alias("copies")).checkpoint()
     reps = sets.select(F.col("rep").alias("id"), "copies")
     lines, runs = plan_runs(max(2, sets.count()), threshold)
     entries = (rows.join(reps, "id").select("id", "vector")
                .mapInArrow(_buckets(lines, runs), "id long, buckets array<long>")
-               .select("id", F.explode("buckets").alias("bucket")))
+               .dropDuplicates(["id"]).select("id", F.posexplode("buckets").alias("slot", "bucket")))
     tasks = candidate_blocks(entries, BLOCK_ROWS).join(reps, "id").join(rows, "id")
-    found = tasks.groupBy("cluster", "low", "high").applyInArrow(
+    found = tasks.groupBy("bin").applyInArrow(
         _compare(threshold), "id long, head long, links long").checkpoint()
     classes = connected_components(found.select(F.col("id").alias("a"), F.col("head").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -154,6 +160,6 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
               .join(classes.withColumnRenamed("id", "rep"), "rep", "left")
               .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                       F.coalesce("component", "rep").alias("component_id")))
-    known = keyed.select("id", "digest").join(by_set, "digest").select("id", "n_links", "component_id")
+    known = keyed.select("id", "digest").join(by_set, "digest").groupBy("id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return (rows.select("id").join(known, "id", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))
