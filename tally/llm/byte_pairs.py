@@ -15,17 +15,20 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.workers import releasing
+
 # The word pattern that byte-level vocabularies of this kind were made with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 150_000  # words whose tokens a worker remembers; then it starts afresh
 KNOWN_PAIRS = 2_000_000
 SHORT_WORD = 64  # words of at most so many bytes are merged side by side
 HEAD = 4
-CHUNK_CHARS = 1 << 20
+CHUNK_SIZE = 1 << 20
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -231,11 +234,11 @@ def _codec(content: str) -> BytePairCodec:
 
 
 def _ranges(sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose sizes add up to about CHUNK_CHARS each."""
+    """Ranges of rows whose sizes add up to about CHUNK_SIZE each."""
     start, end, total = 0, 0, 0
     for end, size in enumerate(sizes, 1):
         total += size
-        if total >= CHUNK_CHARS:
+        if total >= CHUNK_SIZE:
             yield start, end
             start, total = end, 0
     if start < end:
@@ -254,16 +257,16 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            for i, j in _ranges(map(len, texts)):
-                rows = codec.encode(texts[i:j])
+            texts = batch.column("text").fill_null("")
+            for i, j in _ranges(pc.binary_length(texts).to_pylist()):
+                rows = codec.encode(texts.slice(i, j - i).to_pylist())
                 first = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(first, np.concatenate(rows).view(np.int32))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), lists], names=["id", "ids"])
         codec.forget()  # the process may live on with other work
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, ids array<int>")
+    return rows.mapInArrow(releasing(run), "id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -287,4 +290,4 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(i, j - i), column.slice(i, j - i), packed, texts],
                                                  names=["id", "ids", "packed", "text"])
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, packed binary, text string")
+    return encoded.select("id", "ids").mapInArrow(releasing(run), "id long, ids array<int>, packed binary, text string")

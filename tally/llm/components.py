@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tally.session import ensure_checkpoint_dir
 
+KEYS = 64
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id in `edges` (a, b); a component is named by its smallest id.
@@ -63,15 +65,17 @@ def candidate_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     among_heads = stars.select(F.col("low").alias("a"), F.explode("heads").alias("b")).where("a <> b").distinct()
     clusters = connected_components(stars.select("a", F.col("low").alias("b")).union(among_heads))
 
-    placed = shared.join(clusters, "id")
+    # Only clusters of more than block_rows ids need a choice.  Each is looked up under many keys, as one may hold most ids.
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > block_rows)
     # A bucket of n ids adds n once per id, which is about twice its pairs.
-    by_bucket = placed.groupBy("component").agg(F.sum(F.col("n").cast("double")).alias("apart"))
-    plan = (clusters.groupBy("component").agg(F.count("*").alias("ids")).join(by_bucket, "component")
-            .select("component", "ids", ((F.col("ids") <= block_rows) | (F.col("ids") * F.col("ids").cast("double") <= F.col("apart"))).alias("whole")))
-    whole = (clusters.join(plan.where("whole"), "component")
-             .select("id", "whole", F.col("component").alias("cluster"), F.col("ids").alias("n"),
-                     F.lit(None).cast("array<struct<slot: int, bucket: long>>").alias("shared")))
-    chained = placed.join(plan.where("not whole"), "component").select("id", "whole", "slot", "bucket", "n")
+    by_bucket = shared.join(clusters, "id").groupBy("component").agg(F.sum(F.col("n").cast("double")).alias("apart"))
+    large = (sizes.join(by_bucket, "component").withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(KEYS - 1))))
+             .select("component", "key", "n", (F.col("n") * F.col("n").cast("double") <= F.col("apart")).alias("whole")))
+    placed = (clusters.withColumn("key", F.pmod(F.xxhash64("id"), F.lit(KEYS)).cast("int")).join(large, ["component", "key"], "left")
+              .select("id", F.coalesce("whole", F.lit(True)).alias("whole"), F.col("component").alias("cluster"), F.coalesce("n", F.lit(1)).alias("n"))
+              .checkpoint())
+    whole = placed.where("whole").withColumn("shared", F.lit(None).cast("array<struct<slot: int, bucket: long>>"))
+    chained = shared.join(placed.where("not whole").select("id", "whole"), "id").select("id", "whole", "slot", "bucket", "n")
     known = chained.groupBy("id").agg(F.collect_list(F.struct("slot", "bucket")).alias("shared"))  # at most one per slot
     apart = chained.join(known, "id").select("id", "whole", F.col("bucket").alias("cluster"), "n", "shared")
     cut = (whole.union(apart).withColumn("parts", F.ceil(F.col("n") / block_rows))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.word_hashes import mix, slices, text_buffers, words_of
+from tally.llm.workers import releasing
 
 EDIT_SHARE = 5  # one edit per so many words
 LEAST_WORDS = 6  # shorter passages are found as exact copies only
@@ -296,6 +297,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 columns = [pa.array([f[k] for f in found], pa.int64()) for k in range(5)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "item_id", "first_word", "end_word", "edits"])
 
-        passes = rows.mapInArrow(run, "id long, item_id long, first_word long, end_word long, edits long")
+        passes = rows.mapInArrow(releasing(run), "id long, item_id long, first_word long, end_word long, edits long")
         out = passes if out is None else out.union(passes)
     return out

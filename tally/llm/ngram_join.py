@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import candidate_blocks, connected_components, first_meeting, pairs_in_bin, smallest_linked
 from tally.llm.word_hashes import mix, shingles_of, slices, text_buffers, words_of
+from tally.llm.workers import releasing
 from tally.session import ensure_checkpoint_dir
 
 WIDTH = 5
@@ -154,7 +155,7 @@ def ngram_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = texts.where("id is not null").mapInArrow(
-        _signatures(width), "id long, set_a long, set_b long, bands array<long>").checkpoint()
+        releasing(_signatures(width)), "id long, set_a long, set_b long, bands array<long>").checkpoint()
     sets = signed.groupBy("set_a", "set_b").agg(
         F.min("id").alias("rep"), F.countDistinct("id").alias("copies")).checkpoint()
     reps = sets.select(F.col("rep").alias("id"), "copies")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.workers import releasing
 from tally.session import ensure_checkpoint_dir
 
 SAMPLE_ROWS = 20_000  # labelled rows that the lexicon and the weights are learned from
@@ -158,7 +159,7 @@ def _features(terms: list[str], stems: list[str]):
 
 def _found(docs: DataFrame, terms: list[str], stems: list[str]) -> DataFrame:
     return docs.select("id", "text").mapInArrow(
-        _features(terms, stems), "id long, " + ", ".join(f"{name} double" for name in FEATURES))
+        releasing(_features(terms, stems)), "id long, " + ", ".join(f"{name} double" for name in FEATURES))
 
 
 def _candidates(text: str | None) -> set[str]:
@@ -230,7 +231,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     # The sample is bounded by sample_rows, so it may be sent to every executor.
     sample = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
               .join(F.broadcast(chosen), "id").checkpoint())
-    counts = sample.dropDuplicates(["text"]).select("text", "toxic").mapInArrow(_count_terms, "term string, toxic int, n long")
+    counts = sample.dropDuplicates(["text"]).select("text", "toxic").mapInArrow(releasing(_count_terms), "term string, toxic int, n long")
     by_label = [F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(name) for k, name in ((1, "a"), (0, "b"))]
     terms = counts.groupBy("term").agg(*by_label).where("a > 0").checkpoint()
     least = _least_texts(terms.count(), sample.agg(F.avg("toxic")).first()[0] or 0.0)
@@ -242,7 +243,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.string()))], names=["id", "terms"])
 
     texts: dict[str, set[int]] = {}
-    for row in sample.where("toxic = 1").select("id", "text").mapInArrow(telling_terms, "id long, terms array<string>").toLocalIterator():
+    for row in sample.where("toxic = 1").select("id", "text").mapInArrow(releasing(telling_terms), "id long, terms array<string>").toLocalIterator():
         for term in row.terms:
             texts.setdefault(term, set()).add(row.id)
     lexicon = _cover(texts, least)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.components import candidate_blocks, connected_components, first_meeting, pairs_in_bin, smallest_linked
 from tally.llm.word_hashes import mix
+from tally.llm.workers import releasing
 from tally.session import ensure_checkpoint_dir
 
 THRESHOLD = 0.95
@@ -149,7 +150,7 @@ def vector_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     reps = sets.select(F.col("rep").alias("id"), "copies")
     lines, runs = plan_runs(max(2, sets.count()), threshold)
     entries = (rows.join(reps, "id").select("id", "vector")
-               .mapInArrow(_buckets(lines, runs), "id long, buckets array<long>")
+               .mapInArrow(releasing(_buckets(lines, runs)), "id long, buckets array<long>")
                .dropDuplicates(["id"]).select("id", F.posexplode("buckets").alias("slot", "bucket")))
     tasks = candidate_blocks(entries, BLOCK_ROWS).join(reps, "id").join(rows, "id")
     found = tasks.groupBy("bin").applyInArrow(
