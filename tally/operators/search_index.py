@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tally.functions.text import tokens
 from tally.operators.ranking import top_k
+from tally.session import new_job_dir
 
 PARTS = 32
+RUN = 4  # words that are looked up together
+HASH_ROWS = 1 << 16  # of 64 bits each
 SATURATION, LENGTH_SHARE = 1.2, 0.75  # how fast repeats stop counting, and how much a block's length does
 
 
@@ -25,11 +28,21 @@ def _part(word: Column) -> Column:
 
 
 def write_index(blocks: DataFrame, path: str, body: str = "body", block_id: str = "block_id") -> None:
-    """Store the index of all whitespace tokens under `path`; NULL bodies have none."""
+    """Store the index of all whitespace tokens under `path`; NULL bodies have none.
+
+    Every block makes its own postings, so they are shuffled once, into the order they are stored in.
+    """
     found = blocks.select(F.col(block_id).alias("block_id"), tokens(F.col(body)).alias("words")).where(F.size("words") > 0)
-    postings = (found.select("block_id", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
-                .groupBy("word", "block_id", "length").agg(F.sort_array(F.collect_list("at")).alias("positions"))
-                .withColumn("part", _part(F.col("word"))))
+    # Sorted by word and position, so that all positions of a word stand together.
+    placed = found.select("block_id", F.size("words").alias("length"), F.sort_array(
+        F.transform("words", lambda word, at: F.struct(word.alias("word"), at.alias("at")))).alias("placed"))
+    firsts = placed.withColumn("firsts", F.filter(
+        F.sequence(F.lit(0), F.col("length") - 1),
+        lambda k: (k == 0) | (F.get("placed", k)["word"] != F.get("placed", k - 1)["word"])))
+    postings = firsts.select("block_id", "length", F.explode(F.transform("firsts", lambda first, k: F.struct(
+        F.get("placed", first)["word"].alias("word"),
+        F.slice("placed", first + 1, F.coalesce(F.get("firsts", k + 1), F.col("length")) - first)["at"].alias("positions")))).alias("posting")) \
+        .select("posting.word", "block_id", "length", "posting.positions").withColumn("part", _part(F.col("word")))
     postings.repartitionByRange("part", "word", "block_id").sortWithinPartitions("part", "word", "block_id") \
         .write.partitionBy("part").parquet(f"{path}/postings")
     found.agg(F.count("*").alias("blocks"), F.sum(F.size("words")).alias("tokens")).write.parquet(f"{path}/totals")
@@ -42,24 +55,40 @@ def read_postings(spark: SparkSession, path: str, words: DataFrame) -> DataFrame
     return spark.read.parquet(f"{path}/postings").where(F.col("part").isin(parts)).drop("part").join(wanted, "word", "left_semi")
 
 
+def _runs(postings: DataFrame) -> DataFrame:
+    """(block_id, at, run): every run of 1 to RUN of the postings' words that follow each other directly."""
+    in_block = Window.partitionBy("block_id").orderBy("at")
+    ahead = postings.select("block_id", F.explode("positions").alias("at"), "word").select(
+        "block_id", "at", F.array("word", *[
+            F.when(F.lead("at", k).over(in_block) == F.col("at") + k, F.lead("word", k).over(in_block)) for k in range(1, RUN)]).alias("words"))
+    # A word that is missing ends the runs before it.
+    runs = F.array(*[F.when(F.get("words", F.lit(n - 1)).isNotNull(), F.concat_ws(" ", F.slice("words", 1, n))) for n in range(1, RUN + 1)])
+    return ahead.select("block_id", "at", F.explode(runs).alias("run")).where("run is not null")
+
+
 def find_phrases(spark: SparkSession, path: str, phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     """(phrase, block_id, hits): where tokens follow each other as in a phrase, overlaps included.
 
-    A phrase is given with single spaces between its tokens.  Its rarest word
-    says where it may start; the position lists of all its words then decide.
+    A phrase is given with single spaces between its tokens.  It is cut into
+    pieces of RUN words, the last one shorter, which are looked up as a whole
+    among the runs of words in the index.  So the work grows with the postings
+    and the hits, however many phrases share a common word.
     """
-    words = phrases.select(F.col(phrase).alias("phrase")).distinct() \
-        .select("phrase", F.size(F.split("phrase", " ")).alias("words"), F.posexplode(F.split("phrase", " ")).alias("offset", "word"))
-    postings = read_postings(spark, path, words)
-    spread = postings.groupBy("word").agg(F.count("*").alias("blocks"))
-    rarest = words.join(spread, "word").groupBy("phrase").agg(F.min(F.struct("blocks", "offset", "word")).alias("rarest"))
-    starts = rarest.select("phrase", "rarest.offset", "rarest.word").join(postings, "word") \
-        .select("phrase", "block_id", F.explode("positions").alias("at"), "offset") \
-        .select("phrase", "block_id", (F.col("at") - F.col("offset")).alias("start")).where("start >= 0")
-    fits = starts.join(words, "phrase").join(postings, ["word", "block_id"]) \
-        .where(F.array_contains("positions", F.col("start") + F.col("offset")))
-    return fits.groupBy("phrase", "block_id", "start", "words").agg(F.count("*").alias("fitting")).where("fitting = words") \
-        .groupBy("phrase", "block_id").agg(F.count("*").alias("hits"))
+    words = F.split("phrase", " ")
+    cut = F.transform(F.sequence(F.lit(1), F.size(words), F.lit(RUN)), lambda first: F.concat_ws(" ", F.slice(words, first, RUN)))
+    # Stored, so that the phrases are made once and Spark knows how many there are before it plans the joins.
+    stored = f"{new_job_dir(spark, 'phrases')}/pieces"
+    phrases.select(F.col(phrase).alias("phrase")).distinct().select("phrase", F.size(cut).alias("pieces"), F.posexplode(cut).alias("piece", "run")) \
+        .write.parquet(stored)
+    pieces = spark.read.parquet(stored)
+    runs = _runs(read_postings(spark, path, pieces.select(F.explode(F.split("run", " ")).alias("word"))))
+    # One bit for each hash of a piece, in a table of bounded size: it rules out most runs before the join with all pieces.
+    row, bit = F.expr(f"pmod(xxhash64(run), {HASH_ROWS})"), F.expr("int(pmod(shiftright(xxhash64(run), 32), 64))")
+    marks = pieces.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    likely = runs.withColumn("row", row).join(F.broadcast(marks), "row").where(F.getbit("bits", bit) == 1)
+    starts = likely.join(pieces, "run").select("phrase", "block_id", (F.col("at") - F.col("piece") * RUN).alias("start"), "pieces")
+    return starts.repartition("phrase", "block_id").groupBy("phrase", "block_id", "start", "pieces").agg(F.count("*").alias("fitting")) \
+        .where("fitting = pieces").groupBy("phrase", "block_id").agg(F.count("*").alias("hits"))
 
 
 def words_that_decide(bounds: dict[str, float], least: float) -> list[str]:

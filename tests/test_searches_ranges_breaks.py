@@ -24,6 +24,20 @@ from tally.streaming import jobs as S
 from tally.streaming.visits import follow_visits, open_visits
 
 
+def most_rows(df) -> int:
+    """The most rows that one step of a collected DataFrame's plan gave."""
+    def rows(node) -> int:
+        metric = node.metrics().get("numOutputRows")
+        below = [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif "QueryStage" in node.nodeName():
+            below = [node.plan()]
+        return max([metric.get().value() if metric.isDefined() else 0, *map(rows, below)])
+
+    return rows(df._jdf.queryExecution().executedPlan())
+
+
 def test_phrases_overlap_and_cross_line_breaks(spark, scratch):
     blocks = [(1, "a a a"), (2, "b a\n a  c"), (3, None), (4, ""), (5, "a"), (6, "a b a b a")]
     write_index(spark.createDataFrame(blocks, "block_id long, body string"), scratch)
@@ -32,6 +46,24 @@ def test_phrases_overlap_and_cross_line_breaks(spark, scratch):
         [("a a", 1, 2), ("a a", 2, 1), ("a b a", 6, 2), ("a", 1, 3), ("a", 2, 2), ("a", 5, 1), ("a", 6, 3)])
 
 
+def test_long_phrases_are_found_whole(spark, scratch):
+    blocks = [(1, "a b c d e f g h i"), (2, "a b c d x e f g h i"), (3, "b c d e a b c d e f g h a b c d e"), (4, "a b c d a b c d a b c d")]
+    write_index(spark.createDataFrame(blocks, "block_id long, body string"), scratch)
+    phrases = spark.createDataFrame([("a b c d e",), ("a b c d e f g h i",), ("a b c d a b c d",)], "phrase string")
+    assert as_multiset(find_phrases(spark, scratch, phrases).collect()) == as_multiset(
+        [("a b c d e", 1, 1), ("a b c d e", 3, 2), ("a b c d e f g h i", 1, 1), ("a b c d a b c d", 4, 2)])
+
+
+def test_phrases_of_common_words_stay_in_proportion(spark, scratch):
+    words = [f"w{n}" for n in range(30)]
+    blocks = [(n, " ".join(words[n % 30:] + words[:n % 30])) for n in range(100)]  # every block holds every word
+    write_index(spark.createDataFrame(blocks, "block_id long, body string"), scratch)
+    phrases = spark.createDataFrame([(f"{a} {b}",) for a in words for b in words], "phrase string")
+    found = find_phrases(spark, scratch, phrases)
+    assert sum(r["hits"] for r in found.collect()) == 100 * 29
+    assert most_rows(found) <= 100 * 30 * 4  # one row for each token and length, not for each phrase with that token
+
+
 def test_common_words_alone_are_not_scored(spark, scratch):
     bounds = {"common": 0.1, "usual": 0.4, "rare": 5.0}
     assert words_that_decide(bounds, 0.6) == ["rare"]
