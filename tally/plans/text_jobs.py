@@ -171,13 +171,15 @@ def saved_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = blocks(spark, data_dir).select(F.explode(F.array(*cut)).alias("s")) \
         .select(F.col("s.set_id").alias("set_id"), F.explode("s.words").alias("word")) \
         .groupBy("set_id", "word").agg(F.count(F.lit(1)).alias("n"))
-    numbered = spark.createDataFrame(list(enumerate(sets)), "set_id int, delimiters string")
-    asked = requests.join(numbered, requests["delimiters"].eqNullSafe(numbered["delimiters"])) \
-        .select(F.col("request_id").cast("bigint").alias("request_id"), "kind", "pattern", "set_id")
-    terms = counts.join(asked.where("kind = 'term'").withColumnRenamed("pattern", "word"), ["set_id", "word"])
+    # NULL, if it is one of the sets, comes first.
+    set_id = F.coalesce(F.array_position(F.array(*map(F.lit, sets)).cast("array<string>"), F.col("delimiters")) - 1, F.lit(0)).cast("int")
+    asked = requests.select(F.col("request_id").cast("bigint").alias("request_id"), "kind", "pattern", set_id.alias("set_id"))
+    # The words, and still more their letters, can be far larger than Spark expects of the text, so they are never sent to
+    # every task: terms go to where their word was counted, and the patterns go to all words.
+    terms = counts.join(asked.where("kind = 'term'").withColumnRenamed("pattern", "word").hint("merge"), ["set_id", "word"])
     patterns = asked.where("kind = 'regex'").withColumn("letters", required_letters(F.col("pattern")))
-    by_letters = counts.withColumn("letters", F.explode(letter_groups(F.col("word")))).join(patterns, ["set_id", "letters"])
-    by_set = counts.join(patterns.where("letters is null"), "set_id")
+    by_letters = counts.withColumn("letters", F.explode(letter_groups(F.col("word")))).join(F.broadcast(patterns), ["set_id", "letters"])
+    by_set = counts.join(F.broadcast(patterns.where("letters is null")), "set_id")
     for candidates in (by_letters, by_set):
         terms = terms.select("request_id", "word", "n").union(
             candidates.where(full_match("word", F.col("pattern"))).select("request_id", "word", "n"))

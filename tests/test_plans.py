@@ -57,3 +57,13 @@ def test_counts_aggregate_before_the_shuffle(spark, sf001):
     plan = plan_of(W.word_count(spark.read.parquet(f"{sf001}/text_blocks.parquet"), "body"))
     tree = plan.split("\n\n")[0]
     assert tree.count("HashAggregate") == 2
+
+
+def test_saved_searches_go_to_the_words(spark, sf001):
+    tree = plan_of(text_jobs.saved_search_counts(spark, sf001)).split("\n\n")[0].splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in tree]
+    sent = [k for k, line in enumerate(tree) if "BroadcastExchange" in line]
+    assert sent
+    for k in sent:
+        below = next((j for j in range(k + 1, len(tree)) if depth[j] <= depth[k]), len(tree))
+        assert not any("Generate" in line for line in tree[k:below])  # what is sent to every task holds no words
