@@ -64,6 +64,15 @@ def test_phrases_of_common_words_stay_in_proportion(spark, scratch):
     assert most_rows(found) <= 100 * 30 * 4  # one row for each token and length, not for each phrase with that token
 
 
+def test_addresses_are_not_multiplied_by_range_lengths(spark):
+    lines = spark.range(5000).selectExpr("concat_ws('.', 10, id % 7, id div 250, id % 250) as address")
+    ranges = spark.range(33).selectExpr("concat(if(id < 8, '0.0.0.0', '10.0.0.0'), '/', id) as address_range")
+    found = narrowest_range(lines, ranges)
+    assert found.where("address_range is null").count() == 0
+    found.collect()
+    assert most_rows(found) <= 2 * 5000 + 2**17
+
+
 def test_common_words_alone_are_not_scored(spark, scratch):
     bounds = {"common": 0.1, "usual": 0.4, "rare": 5.0}
     assert words_that_decide(bounds, 0.6) == ["rare"]
